@@ -23,6 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.numeric import exact_mean, ratio
+from clickledger.functions.sqltext import cents, half_up
+from clickledger.plans.sales import sales_performance_cte
+from clickledger.plans.traffic import website_activity_cte
 
 DEFAULT_KPI_AFTER = dt.date(2014, 2, 5)
 DEFAULT_CROSS_SELL_SINCE = dt.date(2014, 2, 5)
@@ -187,3 +190,103 @@ def landing_pages_by_year(
         F.col("session_created_at_yr").alias("year"),
         F.col("lander_page_url").alias("lander_page"),
     ).agg(F.countDistinct("website_session_id").alias("n_sessions"))
+
+
+# Reference SQL (DuckDB).  Each ``*_CTE`` defines one mart from the fact CTEs
+# of :mod:`clickledger.plans.sales` and :mod:`clickledger.plans.traffic`,
+# with plain COUNT(DISTINCT) as an independent formulation.
+
+SALES_KPI_MONTHLY_CTE = f"""
+sales_kpi_monthly AS (
+  SELECT CAST(order_created_at_yr AS INT) AS order_year,
+    order_created_at_mth_end_dt AS order_month, product_name,
+    count(DISTINCT order_id) AS n_orders,
+    CAST(sum(margin_usd) AS DECIMAL(17,2)) AS margin_usd,
+    CAST(sum(is_refunded) AS BIGINT) AS n_refunded_items,
+    CAST(sum(refund_amount_usd) AS DECIMAL(16,2)) AS refund_amount_usd,
+    {half_up("sum(is_refunded)", "count(DISTINCT order_item_id)", 4)} AS refund_rate,
+    {half_up(cents("sum(refund_amount_usd)"), cents("sum(price_usd)"), 6, 12)} AS refund_rate_usd,
+    {half_up("sum(day_diff_order_refund) FILTER (WHERE is_refunded = 1)",
+             "count(*) FILTER (WHERE is_refunded = 1)", 4)} AS avg_days_to_refund
+  FROM sales_performance
+  WHERE CAST(order_created_at_dttm AS DATE) > DATE '2014-02-05'
+  GROUP BY ALL
+)"""
+
+CROSS_SELL_YEARLY_CTE = """
+cs_rows AS (
+  SELECT * FROM sales_performance WHERE order_created_at_mth_end_dt >= DATE '2014-02-05'
+),
+cs_orders AS (
+  SELECT order_id, min(order_created_at_yr) AS yr, min(primary_product_name) AS primary_product,
+    sum(margin_usd) AS margin
+  FROM cs_rows GROUP BY order_id
+),
+cs_products AS (
+  SELECT order_id, product_id, count(*) AS n_rows, min(primary_product_id) AS ppid
+  FROM cs_rows GROUP BY order_id, product_id
+),
+cs_tied AS (
+  SELECT order_id, min(product_id) FILTER (WHERE n_rows = 1 AND product_id <> ppid) AS tied_id
+  FROM cs_products GROUP BY order_id
+),
+cross_sell_yearly AS (
+  SELECT CAST(o.yr AS INT) AS year, o.primary_product, p.product_name AS tied_product,
+    count(*) AS n_orders, CAST(sum(o.margin) AS DECIMAL(27,2)) AS margin_usd
+  FROM cs_orders o JOIN cs_tied t ON t.order_id = o.order_id
+  LEFT JOIN products p ON p.product_id = t.tied_id
+  GROUP BY ALL
+)"""
+
+
+def _device(n: str) -> str:
+    return f"""
+    count(DISTINCT website_session_id) FILTER (WHERE device_type = '{n}') AS sessions_{n},
+    count(DISTINCT order_id) FILTER (WHERE device_type = '{n}') AS orders_{n},
+    {half_up(f"count(DISTINCT order_id) FILTER (WHERE device_type = '{n}')",
+             f"count(DISTINCT website_session_id) FILTER (WHERE device_type = '{n}')", 4)}
+      AS conversion_{n}"""
+
+
+def _traffic_select(campaign: str, group: str) -> str:
+    return f"""
+  SELECT CAST(session_created_at_yr AS INT) AS year, session_created_at_wk_start AS week_start,
+    utm_source, {campaign} AS utm_campaign,
+    count(DISTINCT website_session_id) AS sessions_total,
+    count(DISTINCT order_id) AS orders_total,
+    {half_up("count(DISTINCT order_id)", "count(DISTINCT website_session_id)", 4)} AS conversion_total,
+    count(*) FILTER (WHERE number_of_pages_visited = 1 AND order_id IS NULL) AS n_bounced,
+    {half_up("count(*) FILTER (WHERE number_of_pages_visited = 1)",
+             "count(DISTINCT website_session_id)", 4)} AS bounce_rate,
+    {_device("desktop")},
+    {_device("mobile")}
+  FROM website_activity
+  WHERE utm_source IS NOT NULL AND session_created_at_wk_start > DATE '2014-08-17'
+  GROUP BY {group}"""
+
+
+WEBSITE_TRAFFIC_WEEKLY_CTE = (
+    "\nwebsite_traffic_weekly AS (" + _traffic_select("utm_campaign", "ALL") + "\n)"
+)
+
+LANDING_PAGES_BY_YEAR_CTE = """
+landing_pages_by_year AS (
+  SELECT CAST(session_created_at_yr AS INT) AS year, lander_page_url AS lander_page,
+    count(DISTINCT website_session_id) AS n_sessions
+  FROM website_activity WHERE website_session_id NOT IN (1)
+  GROUP BY ALL
+)"""
+
+SALES_WITH = "WITH " + sales_performance_cte() + ","
+TRAFFIC_WITH = "WITH " + website_activity_cte() + ","
+
+SALES_KPI_MONTHLY_SQL = SALES_WITH + SALES_KPI_MONTHLY_CTE + "\nSELECT * FROM sales_kpi_monthly"
+CROSS_SELL_YEARLY_SQL = SALES_WITH + CROSS_SELL_YEARLY_CTE + "\nSELECT * FROM cross_sell_yearly"
+WEBSITE_TRAFFIC_WEEKLY_SQL = (
+    TRAFFIC_WITH + WEBSITE_TRAFFIC_WEEKLY_CTE + "\nSELECT * FROM website_traffic_weekly"
+)
+TRAFFIC_WEEKLY_BY_SOURCE_SQL = (
+    "WITH " + website_activity_cte()
+    + _traffic_select("min(utm_campaign)", "session_created_at_yr, session_created_at_wk_start, utm_source")
+)
+LANDING_PAGES_BY_YEAR_SQL = TRAFFIC_WITH + LANDING_PAGES_BY_YEAR_CTE + "\nSELECT * FROM landing_pages_by_year"

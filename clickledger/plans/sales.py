@@ -109,3 +109,50 @@ def build_sales_performance(
         .cast("decimal(6,2)")
         .alias("refund_amount_usd"),
     )
+
+
+# Reference SQL (DuckDB) for the fact, over the raw tables registered under
+# their own names.  It states the primary item with a window rather than an
+# aggregate, as an independent formulation.  ``{items}`` names the item
+# relation so partial loads can reuse it.
+SALES_PERFORMANCE_CTE = """
+sales_performance AS (
+  SELECT i.order_id, i.order_item_id,
+    o.created_at AS order_created_at_dttm,
+    CAST(year(o.created_at) AS INT) AS order_created_at_yr,
+    CAST(month(o.created_at) AS INT) AS order_created_at_mth,
+    CAST(strftime(o.created_at, '%U') AS INT) AS order_created_at_wk,
+    last_day(CAST(o.created_at AS DATE)) AS order_created_at_mth_end_dt,
+    CAST(date_trunc('week', o.created_at) AS DATE) AS order_created_at_wk_start_dt,
+    i.product_id, i.primary_product_id,
+    CAST(i.order_item_id = i.primary_item_id AS INT) AS is_primary_product,
+    p.product_name, pp.product_name AS primary_product_name,
+    CAST(p.created_at AS DATE) AS product_release_dt,
+    coalesce(i.price_usd, 0)::DECIMAL(6,2) AS price_usd,
+    coalesce(i.cogs_usd, 0)::DECIMAL(6,2) AS cogs_usd,
+    CAST(coalesce(i.price_usd, 0) - coalesce(i.cogs_usd, 0) AS DECIMAL(7,2)) AS margin_usd,
+    r.order_item_refund_id AS refund_id,
+    r.created_at AS refund_created_at_dttm,
+    CAST(r.order_item_refund_id IS NOT NULL AS INT) AS is_refunded,
+    CASE WHEN r.order_item_refund_id IS NOT NULL THEN
+      CAST(date_diff('day', CAST(o.created_at AS DATE), CAST(r.created_at AS DATE)) AS INT) END
+      AS day_diff_order_refund,
+    CAST(coalesce(r.refund_amount_usd, 0) AS DECIMAL(6,2)) AS refund_amount_usd
+  FROM (
+    SELECT *,
+      min(order_item_id) OVER (PARTITION BY order_id) AS primary_item_id,
+      first_value(product_id) OVER (PARTITION BY order_id ORDER BY order_item_id) AS primary_product_id
+    FROM {items}
+  ) i
+  JOIN shop_orders o ON o.order_id = i.order_id
+  JOIN products p ON p.product_id = i.product_id
+  LEFT JOIN products pp ON pp.product_id = i.primary_product_id
+  LEFT JOIN order_item_refunds r ON r.order_item_id = i.order_item_id
+)"""
+
+
+def sales_performance_cte(items: str = "order_items") -> str:
+    return SALES_PERFORMANCE_CTE.format(items=items)
+
+
+BUILD_SALES_PERFORMANCE_SQL = "WITH " + sales_performance_cte() + "\nSELECT * FROM sales_performance"

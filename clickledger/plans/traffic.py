@@ -124,3 +124,56 @@ def build_website_activity(
         "order_id",
         F.col("order_id").isNotNull().cast("int").alias("is_order_created"),
     )
+
+
+# Reference SQL (DuckDB) for the fact over the raw tables.  ``{orders}``
+# names the order relation so partial loads can reuse it.
+WEBSITE_ACTIVITY_CTE = """
+pv_distinct AS (SELECT DISTINCT * FROM website_pageviews),
+sessions_clean AS (
+  SELECT website_session_id, created_at, user_id, is_repeat_session,
+    nullif(utm_source, '') AS utm_source, nullif(utm_campaign, '') AS utm_campaign,
+    nullif(utm_content, '') AS utm_content, nullif(device_type, '') AS device_type, http_referer
+  FROM website_sessions
+),
+pages AS (
+  SELECT website_session_id, count(DISTINCT pageview_url) AS n_pages,
+    max(CASE WHEN pageview_url = '/cart' THEN 1 ELSE 0 END) AS cart
+  FROM pv_distinct GROUP BY website_session_id
+),
+website_activity AS (
+  SELECT s.website_session_id,
+    s.created_at AS session_created_at,
+    CAST(year(s.created_at) AS INT) AS session_created_at_yr,
+    CAST(month(s.created_at) AS INT) AS session_created_at_mth,
+    CAST(strftime(s.created_at, '%U') AS INT) AS session_created_at_wk,
+    last_day(CAST(s.created_at AS DATE)) AS session_created_at_mth_end,
+    CAST(date_trunc('week', s.created_at) AS DATE) AS session_created_at_wk_start,
+    s.user_id, s.is_repeat_session AS is_repeat_user_session,
+    s.utm_source, s.utm_campaign, s.utm_content, s.device_type, s.http_referer,
+    l.pageview_url AS lander_page_url,
+    CAST(g.n_pages AS BIGINT) AS number_of_pages_visited,
+    CAST(g.cart AS INT) AS is_cart_included,
+    o.order_id,
+    CAST(o.order_id IS NOT NULL AS INT) AS is_order_created
+  FROM sessions_clean s
+  JOIN pages g ON g.website_session_id = s.website_session_id
+  LEFT JOIN pv_distinct l ON l.website_session_id = s.website_session_id AND l.created_at = s.created_at
+  LEFT JOIN {orders} o ON o.website_session_id = s.website_session_id
+)"""
+
+
+def website_activity_cte(orders: str = "shop_orders") -> str:
+    return WEBSITE_ACTIVITY_CTE.format(orders=orders)
+
+
+BUILD_WEBSITE_ACTIVITY_SQL = "WITH " + website_activity_cte() + "\nSELECT * FROM website_activity"
+
+SESSION_PAGE_SUMMARY_SQL = """
+WITH pv AS (SELECT DISTINCT * FROM website_pageviews)
+SELECT website_session_id, min(created_at) AS first_view_at,
+  count(DISTINCT pageview_url) AS number_of_pages_visited,
+  count(DISTINCT website_pageview_id) AS n_views,
+  CAST(max(CASE WHEN pageview_url = '/cart' THEN 1 ELSE 0 END) AS INT) AS is_cart_included
+FROM pv GROUP BY website_session_id
+"""

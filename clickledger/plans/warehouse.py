@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickledger.plans import marts, reports
-from clickledger.plans.sales import SALES_PARTITION, build_sales_performance
-from clickledger.plans.traffic import ACTIVITY_PARTITION, build_website_activity
+from clickledger.plans.marts import (
+    CROSS_SELL_YEARLY_CTE, SALES_KPI_MONTHLY_CTE, WEBSITE_TRAFFIC_WEEKLY_CTE,
+)
+from clickledger.plans.sales import SALES_PARTITION, build_sales_performance, sales_performance_cte
+from clickledger.plans.traffic import (
+    ACTIVITY_PARTITION, build_website_activity, website_activity_cte,
+)
 from clickledger.runtime import fresh_dir
 from clickledger.sources.store import Warehouse, now_wallclock
 from clickledger.sources.tables import Tables
@@ -91,8 +96,8 @@ def run_warehouse_batch(wh: Warehouse, t: Tables, at: dt.datetime | None = None)
     staged: dict[str, str] = {}
     staged[SALES_FACT] = wh.stage(sales_fact(t), SALES_FACT, SALES_PARTITION)
     staged[ACTIVITY_FACT] = wh.stage(activity_fact(t), ACTIVITY_FACT, ACTIVITY_PARTITION)
-    sales = wh.spark.read.parquet(f"{wh.root}/{SALES_FACT}/{staged[SALES_FACT]}")
-    activity = wh.spark.read.parquet(f"{wh.root}/{ACTIVITY_FACT}/{staged[ACTIVITY_FACT]}")
+    sales = wh.spark.read.parquet(wh.path_of(SALES_FACT, staged[SALES_FACT]))
+    activity = wh.spark.read.parquet(wh.path_of(ACTIVITY_FACT, staged[ACTIVITY_FACT]))
     staged[KPI_MART] = wh.stage(marts.sales_kpi_monthly(sales), KPI_MART)
     staged[CROSS_SELL_MART] = wh.stage(marts.cross_sell_yearly(sales), CROSS_SELL_MART)
     staged[TRAFFIC_MART] = wh.stage(marts.website_traffic_weekly(activity), TRAFFIC_MART)
@@ -100,7 +105,7 @@ def run_warehouse_batch(wh: Warehouse, t: Tables, at: dt.datetime | None = None)
         wh.commit(name, version)
     wh.append_log([refresh_message(m) for m in MARTS], at or now_wallclock())
     counts = [
-        (name, wh.spark.read.parquet(f"{wh.root}/{name}/{version}").count())
+        (name, wh.spark.read.parquet(wh.path_of(name, version)).count())
         for name, version in staged.items()
     ]
     schema = T.StructType([
@@ -263,3 +268,29 @@ def activity_lookup_run(
     return a.where(
         (F.col("website_session_id") == F.lit(session_id)) | (F.col("order_id") == F.lit(order_id))
     )
+
+
+# Reference SQL (DuckDB) for the runs whose result is stated over the facts.
+
+WAREHOUSE_BATCH_RUN_SQL = (
+    "WITH " + sales_performance_cte() + "," + website_activity_cte() + ","
+    + SALES_KPI_MONTHLY_CTE + "," + CROSS_SELL_YEARLY_CTE + "," + WEBSITE_TRAFFIC_WEEKLY_CTE
+    + """
+SELECT 'sales_performance' AS table_name, count(*) AS n_rows FROM sales_performance
+UNION ALL SELECT 'website_activity', count(*) FROM website_activity
+UNION ALL SELECT 'sales_kpi_monthly', count(*) FROM sales_kpi_monthly
+UNION ALL SELECT 'cross_sell_yearly', count(*) FROM cross_sell_yearly
+UNION ALL SELECT 'website_traffic_weekly', count(*) FROM website_traffic_weekly"""
+)
+
+SCHEDULED_MART_REFRESH_SQL = """
+SELECT * FROM (VALUES
+  ('Scheduled event was executed for the sales_kpi_monthly table.', TIMESTAMP '2015-04-01 00:00:00'),
+  ('Scheduled event was executed for the cross_sell_yearly table.', TIMESTAMP '2015-04-01 00:01:00'),
+  ('Scheduled event was executed for the website_traffic_weekly table.', TIMESTAMP '2015-04-01 00:02:00')
+) AS log(message, processed_dttm)"""
+
+ACTIVITY_LOOKUP_SQL = (
+    "WITH " + website_activity_cte()
+    + "\nSELECT * FROM website_activity WHERE website_session_id = 1 OR order_id = 1"
+)

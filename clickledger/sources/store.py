@@ -14,6 +14,7 @@ The refresh log is an append-only Parquet table next to the others.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import time
 import uuid
 
@@ -33,6 +34,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._columns: dict[tuple[str, str], list[str]] = {}
 
     # -- file-system plumbing -------------------------------------------------
     def _fs_path(self, path: str):
@@ -46,40 +48,66 @@ class Warehouse:
 
     # -- tables ---------------------------------------------------------------
     def stage(self, df: DataFrame, name: str, partition_by: str | None = None) -> str:
-        """Write ``df`` as a new, not yet visible, version of ``name``."""
+        """Write ``df`` as a new, not yet visible, version of ``name``.
+
+        The version id carries the column order, which a partitioned layout
+        would otherwise lose (partition columns read back last).
+        """
         version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
+        self._columns[(name, version)] = list(df.columns)
         return version
 
     def commit(self, name: str, version: str) -> None:
         """Make a staged version the current one."""
         fs, p = self._fs_path(f"{self._commit_dir(name)}/{time.time_ns():020d}_{version}")
-        fs.create(p, False).close()
+        out = fs.create(p, False)
+        out.write(bytearray(json.dumps(self._columns.get((name, version), [])).encode("utf-8")))
+        out.close()
 
     def replace(self, df: DataFrame, name: str, partition_by: str | None = None) -> None:
         """Write ``df`` in place of the stored table ``name``."""
         self.commit(name, self.stage(df, name, partition_by))
 
-    def current_version(self, name: str) -> str | None:
+    def _current_marker(self, name: str) -> str | None:
         fs, p = self._fs_path(self._commit_dir(name))
         if not fs.exists(p):
             return None
         names = sorted(s.getPath().getName() for s in fs.listStatus(p))
-        return names[-1].split("_", 1)[1] if names else None
+        return names[-1] if names else None
+
+    def current_version(self, name: str) -> str | None:
+        marker = self._current_marker(name)
+        return marker.split("_", 1)[1] if marker else None
+
+    def _marker_columns(self, name: str, marker: str) -> list[str]:
+        fs, p = self._fs_path(f"{self._commit_dir(name)}/{marker}")
+        stream = fs.open(p)
+        try:
+            jvm = self.spark.sparkContext._jvm
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text) if text else []
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
+    def path_of(self, name: str, version: str) -> str:
+        return f"{self.root}/{name}/{version}"
+
     def read(self, name: str) -> DataFrame:
-        """The current version of a stored table."""
-        version = self.current_version(name)
-        if version is None:
+        """The current version of a stored table, columns in their written order."""
+        marker = self._current_marker(name)
+        if marker is None:
             raise FileNotFoundError(f"no stored table {name!r} under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{name}/{version}")
+        df = self.spark.read.parquet(self.path_of(name, marker.split("_", 1)[1]))
+        cols = self._marker_columns(name, marker)
+        return df.select(*cols) if cols else df
 
     def view(self, name: str, view_name: str | None = None) -> DataFrame:
         """Register the current version of a stored table as a temporary view."""
