@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions import calendar as cal
 from clickledger.functions.numeric import exact_mean
+from clickledger.functions.sqltext import half_up
 from clickledger.operators.ranking import first_by_order
 from clickledger.sources.tables import read_table
 
@@ -144,3 +145,43 @@ second_complete_incident_state_run = _over_incidents(second_complete_incident_st
 week52_incident_age_run = _over_incidents(week52_incident_age)
 speed_bands_run = _over_incidents(speed_bands)
 distinct_states_run = _over_incidents(distinct_states)
+
+
+# Reference SQL (DuckDB) over the raw ``birdstrikes`` table, default parameters.
+DISTINCT_AIRCRAFT_COUNT_SQL = "SELECT count(DISTINCT aircraft) AS n_aircraft FROM birdstrikes"
+MIN_SPEED_AIRCRAFT_PREFIX_SQL = """
+SELECT min(speed) AS min_speed FROM birdstrikes
+WHERE speed IS NOT NULL AND strip_accents(lower(aircraft)) LIKE 'h%'"""
+RAREST_FLIGHT_PHASE_SQL = """
+SELECT phase_of_flight, count(*) AS n_incidents FROM birdstrikes GROUP BY phase_of_flight
+ORDER BY n_incidents, phase_of_flight NULLS FIRST LIMIT 1"""
+COSTLIEST_PHASE_BY_ROUNDED_AVG_SQL = f"""
+SELECT phase_of_flight, avg_cost FROM (
+  SELECT phase_of_flight, CAST({half_up("sum(cost)", "count(cost)", 0, 20)} AS BIGINT) AS avg_cost
+  FROM birdstrikes GROUP BY phase_of_flight
+) WHERE avg_cost IS NOT NULL ORDER BY avg_cost DESC, phase_of_flight NULLS FIRST LIMIT 1"""
+FASTEST_SHORT_STATE_SQL = f"""
+SELECT state, avg_speed FROM (
+  SELECT state, {half_up("sum(speed)", "count(speed)", 4, 14)} AS avg_speed
+  FROM birdstrikes WHERE state IS NOT NULL AND strlen(state) <= 5 GROUP BY state
+) WHERE avg_speed IS NOT NULL ORDER BY avg_speed DESC, state LIMIT 1"""
+INCIDENT_STATS_BY_PHASE_SQL = f"""
+SELECT phase_of_flight, count(*) AS n_incidents, CAST(sum(cost) AS BIGINT) AS total_cost,
+  {half_up("sum(cost)", "count(cost)", 4, 23)} AS avg_cost
+FROM birdstrikes GROUP BY phase_of_flight"""
+NTH_INCIDENT_STATE_SQL = "SELECT id, state FROM birdstrikes ORDER BY id LIMIT 1 OFFSET 144"
+LATEST_FLIGHT_DATE_SQL = "SELECT max(flight_date) AS latest_flight_date FROM birdstrikes"
+NTH_HIGHEST_DISTINCT_COST_SQL = """
+SELECT DISTINCT cost FROM birdstrikes WHERE cost IS NOT NULL ORDER BY cost DESC LIMIT 1 OFFSET 49"""
+SECOND_COMPLETE_INCIDENT_STATE_SQL = """
+SELECT id, state, bird_size FROM birdstrikes
+WHERE bird_size IS NOT NULL AND state IS NOT NULL AND state <> ''
+ORDER BY id LIMIT 1 OFFSET 1"""
+WEEK52_INCIDENT_AGE_SQL = """
+SELECT id, state, flight_date, CAST(weekofyear(flight_date) AS INT) AS iso_week,
+  CAST(date_diff('day', flight_date, DATE '2015-06-30') AS INT) AS day_diff
+FROM birdstrikes WHERE state = 'Colorado' AND weekofyear(flight_date) = 52"""
+SPEED_BANDS_SQL = """
+SELECT id, speed, CASE WHEN speed >= 100 THEN 'High speed' ELSE 'Low speed' END AS speed_cat
+FROM birdstrikes"""
+DISTINCT_STATES_SQL = "SELECT DISTINCT state FROM birdstrikes"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.numeric import exact_mean, ratio
+from clickledger.functions.sqltext import half_up
 from clickledger.sources.tables import Tables
 
 QUANTILE_ACCURACY = 10_000  # rank error at most n / 10000
@@ -90,3 +91,25 @@ def approx_order_value_quantiles_run(spark: SparkSession, tables_dir: str) -> Da
     """Approximate order-value quantiles per customer state."""
     t = Tables(spark, tables_dir)
     return order_value_quantiles(t.mp_orders, t.mp_order_items, t.mp_customers)
+
+
+# Reference SQL (DuckDB) for the exact marketplace queries.
+MARKETPLACE_ORDER_LINES_SQL = """
+SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, i.price, i.freight_value,
+  c.customer_city, c.customer_state, o.order_purchase_timestamp
+FROM mp_order_items i
+JOIN mp_orders o ON o.order_id = i.order_id
+JOIN mp_customers c ON c.customer_id = o.customer_id"""
+MARKETPLACE_DELIVERY_LATENESS_SQL = f"""
+SELECT c.customer_state, last_day(CAST(o.order_purchase_timestamp AS DATE)) AS purchase_month,
+  count(*) AS n_delivered,
+  count(*) FILTER (WHERE CAST(o.order_delivered_customer_date AS DATE)
+                         > CAST(o.order_estimated_delivery_date AS DATE)) AS n_late,
+  {half_up('''count(*) FILTER (WHERE CAST(o.order_delivered_customer_date AS DATE)
+                         > CAST(o.order_estimated_delivery_date AS DATE))''', "count(*)", 4)} AS late_rate,
+  {half_up('''sum(date_diff('day', CAST(o.order_purchase_timestamp AS DATE),
+                            CAST(o.order_delivered_customer_date AS DATE)))''', "count(*)", 4, 14)}
+    AS avg_delivery_days
+FROM mp_orders o JOIN mp_customers c ON c.customer_id = o.customer_id
+WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+GROUP BY ALL"""

@@ -15,7 +15,7 @@ from clickledger.operators.numbering import assign_ids
 from clickledger.operators.quality import (
     basket_sizes, check_domains, check_foreign_key, check_not_null, check_primary_key,
 )
-from clickledger.sources.tables import MARKETPLACE_TABLES, SHOP_TABLES, Tables
+from clickledger.sources.tables import MARKETPLACE_TABLES, SCHEMAS, SHOP_TABLES, Tables
 
 # Declared keys of every keyed input table, in key-column order.
 PRIMARY_KEYS: dict[str, list[str]] = {
@@ -142,3 +142,71 @@ def dedupe_pageviews_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def renumber_pageviews_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pageviews with new ids from 1 in time order."""
     return renumber_pageviews(Tables(spark, tables_dir).website_pageviews)
+
+
+# Reference SQL (DuckDB), generated from the same declarations.
+def _pk_sql(table: str, keys: list[str]) -> str:
+    any_null = " OR ".join(f"{k} IS NULL" for k in keys)
+    return (
+        f"SELECT '{table}' AS table_name, [{', '.join(f'CAST({k} AS VARCHAR)' for k in keys)}] AS key_values, "
+        f"CASE WHEN {any_null} THEN 'null' ELSE 'duplicate' END AS problem, count(*) AS n_rows "
+        f"FROM {table} GROUP BY {', '.join(keys)} HAVING count(*) > 1 OR {any_null}"
+    )
+
+
+def _fk_sql(child: str, col: str, parent: str, pcol: str) -> str:
+    first = SCHEMAS[child].fieldNames()[0]
+    return (
+        f"SELECT DISTINCT '{child}.{col}' AS relation, c.{first} AS child_id, c.{col} AS parent_id "
+        f"FROM {child} c WHERE c.{col} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col})"
+    )
+
+
+def _nulls_sql(table: str) -> str:
+    parts = []
+    for f in SCHEMAS[table].fields:
+        blank = (
+            f"count(*) FILTER (WHERE \"{f.name}\" = '')" if f.dataType.typeName() == "string"
+            else "CAST(NULL AS BIGINT)"
+        )
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS n_rows, "
+            f"count(*) - count(\"{f.name}\") AS n_null, {blank} AS n_blank FROM {table}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+def _domain_sql(table: str) -> list[str]:
+    first = SCHEMAS[table].fieldNames()[0]
+    out = []
+
+    def rule(col: str, cond: str, name: str) -> str:
+        return (
+            f"SELECT DISTINCT '{table}' AS table_name, '{col}' AS column_name, {first} AS row_id, "
+            f"CAST({col} AS VARCHAR) AS value, '{name}' AS rule FROM {table} WHERE {cond}"
+        )
+
+    for c, w in SHOP_WIDTHS.get(table, {}).items():
+        out.append(rule(c, f"length({c}) > {w}", "too_long"))
+    for c in SHOP_NON_NEGATIVE.get(table, []):
+        out.append(rule(c, f"{c} < 0", "negative"))
+    for c in SHOP_AT_LEAST_ONE.get(table, []):
+        out.append(rule(c, f"{c} < 1", "below_one"))
+    return out
+
+
+PRIMARY_KEY_VIOLATIONS_SQL = "\nUNION ALL ".join(_pk_sql(t, k) for t, k in PRIMARY_KEYS.items())
+ORPHAN_ROWS_SQL = "\nUNION ALL ".join(_fk_sql(*fk) for fk in FOREIGN_KEYS)
+NULL_COUNTS_SQL = "\nUNION ALL ".join(_nulls_sql(t) for t in CHECKED_TABLES)
+DOMAIN_VIOLATIONS_SQL = "\nUNION ".join(q for t in SHOP_TABLES for q in _domain_sql(t))
+BASKET_SIZE_DISTRIBUTION_SQL = """
+SELECT n_items, n_distinct_products, count(*) AS n_orders FROM (
+  SELECT order_id, count(*) AS n_items, count(DISTINCT product_id) AS n_distinct_products
+  FROM order_items GROUP BY order_id
+) GROUP BY n_items, n_distinct_products"""
+DEDUPE_PAGEVIEWS_SQL = "SELECT DISTINCT * FROM website_pageviews"
+RENUMBER_PAGEVIEWS_SQL = """
+SELECT row_number() OVER (ORDER BY created_at, website_session_id, pageview_url) AS new_id,
+  created_at, website_session_id, pageview_url
+FROM website_pageviews"""
