@@ -80,7 +80,6 @@ def build_sales_performance(
     ts = F.col("order_created_at_dttm")
     price = zero_if_null(F.col("price_usd"), "decimal(6,2)")
     cogs = zero_if_null(F.col("cogs_usd"), "decimal(6,2)")
-    refunded = F.col("refund_id").isNotNull()
     return lines.select(
         "order_id",
         "order_item_id",
@@ -99,16 +98,44 @@ def build_sales_performance(
         price.alias("price_usd"),
         cogs.alias("cogs_usd"),
         (price - cogs).cast("decimal(7,2)").alias("margin_usd"),
-        "refund_id",
-        "refund_created_at_dttm",
+        *refund_columns(),
+    )
+
+
+REFUND_COLUMNS = [
+    "refund_id", "refund_created_at_dttm", "is_refunded", "day_diff_order_refund",
+    "refund_amount_usd",
+]
+
+
+def refund_columns() -> list:
+    """The fact's refund columns from an attached refund (see :func:`attach_refunds`)."""
+    refunded = F.col("refund_id").isNotNull()
+    return [
+        F.col("refund_id"),
+        F.col("refund_created_at_dttm"),
         refunded.cast("int").alias("is_refunded"),
-        F.when(refunded, cal.days_between(F.col("refund_created_at_dttm"), ts)).alias(
-            "day_diff_order_refund"
-        ),
+        F.when(
+            refunded,
+            cal.days_between(F.col("refund_created_at_dttm"), F.col("order_created_at_dttm")),
+        ).alias("day_diff_order_refund"),
         F.coalesce(F.col("_refund_amount"), F.lit(0).cast("decimal(6,2)"))
         .cast("decimal(6,2)")
         .alias("refund_amount_usd"),
-    )
+    ]
+
+
+def apply_refunds(fact: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Recompute the refund columns of fact rows from a set of refunds.
+
+    Rows of one item collapse to one before the refunds are attached, so
+    applying the full refund table to a fact built without refunds gives
+    the fact built with them.
+    """
+    keep = [c for c in fact.columns if c not in REFUND_COLUMNS]
+    items = fact.select(*keep).dropDuplicates(["order_item_id"])
+    out = attach_refunds(items, refunds)
+    return out.select(*keep, *refund_columns()).select(*fact.columns)
 
 
 # Reference SQL (DuckDB) for the fact, over the raw tables registered under
