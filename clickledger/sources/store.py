@@ -147,3 +147,24 @@ def define_view(df: DataFrame, name: str) -> DataFrame:
 
 def count_rows(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """Append the rows of ``df`` to the Parquet table at ``path``."""
+    df.write.mode("append").parquet(path)
+
+
+def create_table(
+    spark: SparkSession, name: str, schema: T.StructType, path: str, database: str | None = None
+) -> DataFrame:
+    """Register an empty, typed Parquet table in the catalog (in ``database`` if given).
+
+    An existing table of the same name is left in place; the returned
+    DataFrame reads the table.
+    """
+    full = f"{database}.{name}" if database else name
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if not spark.catalog.tableExists(full):
+        spark.catalog.createTable(full, path=path, source="parquet", schema=schema)
+    return spark.table(full)
