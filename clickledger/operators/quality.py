@@ -37,14 +37,21 @@ def check_primary_key(df: DataFrame, table_name: str, keys: list[str]) -> DataFr
 def check_foreign_key(
     child: DataFrame, child_col: str, parent: DataFrame, parent_col: str, relation: str
 ) -> DataFrame:
-    """Child rows whose non-NULL reference has no parent row (one row per pair)."""
+    """Child rows whose non-NULL reference has no parent row (one row per pair).
+
+    The anti-join runs on the *distinct* referenced ids, so a parent that
+    holds a large share of the children (a crawler session) collapses to one
+    row per map task before the shuffle; only children of missing parents
+    are then picked out by a semi-join.
+    """
     child_id = child.columns[0]
     refs = child.where(F.col(child_col).isNotNull()).select(
         F.col(child_id).alias("child_id"), F.col(child_col).alias("parent_id")
     )
     parents = parent.select(F.col(parent_col).alias("parent_id"))
+    missing = refs.select("parent_id").distinct().join(parents, "parent_id", "left_anti")
     return (
-        refs.join(parents, "parent_id", "left_anti")
+        refs.join(missing, "parent_id", "left_semi")
         .distinct()
         .select(F.lit(relation).alias("relation"), "child_id", "parent_id")
     )

@@ -55,6 +55,11 @@ class Warehouse:
         """
         version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
+        if partition_by:
+            # Group rows by partition before writing, so each task writes few
+            # partitions; adaptive execution sizes the tasks and splits a
+            # partition that is too large for one.
+            df = df.hint("rebalance", partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)

@@ -78,11 +78,12 @@ def list_batches(spark: SparkSession, path: str) -> list[int]:
 def overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
     """Replace exactly the partitions present in ``df``; leave the others.
 
-    Rows are first hash-partitioned on the partition columns, so each output
-    partition is written by one task as one file instead of a file per task.
+    Rows are first rebalanced on the partition columns, so each output
+    partition is written by few tasks (adaptive execution splits one that is
+    too large) instead of a file per task and partition.
     """
     (
-        df.repartition(*[F.col(c) for c in cols]).write.mode("overwrite")
+        df.hint("rebalance", *cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(path)
@@ -135,7 +136,7 @@ def land_rows(df: DataFrame, path: str, batch_id: int) -> None:
     """Write a batch's placed rows into its own (month, batch) partitions."""
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .repartition(F.col(MONTH))
+        .hint("rebalance", MONTH)
         .sortWithinPartitions(BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -321,7 +322,7 @@ class ActivityFromItems:
             return
         no_orders = self.spark.createDataFrame([], SCHEMAS["shop_orders"])
         base = self._place(build_website_activity(self.sessions, self.pageviews, no_orders))
-        base.repartition(MONTH, BUCKET).write.mode("overwrite").partitionBy(MONTH, BUCKET).parquet(
+        base.hint("rebalance", MONTH, BUCKET).write.mode("overwrite").partitionBy(MONTH, BUCKET).parquet(
             self.layout.base
         )
         seeded = self.spark.read.schema(with_place(activity_schema(self.spark))).parquet(self.layout.base)
@@ -377,7 +378,7 @@ class SalesFromRefunds:
         base = base.withColumn(MONTH, F.col("order_created_at_mth_end_dt")).withColumn(
             BUCKET, bucket_of(F.col("order_id"), self.buckets)
         )
-        base.repartition(MONTH, BUCKET).write.mode("overwrite").partitionBy(MONTH, BUCKET).parquet(
+        base.hint("rebalance", MONTH, BUCKET).write.mode("overwrite").partitionBy(MONTH, BUCKET).parquet(
             self.layout.base
         )
         seeded = self.spark.read.schema(with_place(sales_schema(self.spark))).parquet(self.layout.base)
