@@ -5,8 +5,8 @@ explicit schema and does its work in ``foreachBatch``:
 
 1. **Land** the batch's rows with the fact partition they affect (month,
    hash bucket of the order or session id), in folders per month and
-   ``batch_id``.  The landing overwrites only its own ``batch_id``
-   partitions, so a replayed batch lands nothing twice.
+   ``batch_id``.  Landing only appends; readers drop exact copies, so a
+   replayed batch changes nothing.
 2. **Rebuild** every touched (month, bucket) partition of the fact from
    immutable inputs only: the landed rows, the static tables and, where the
    job starts from a seeded fact, the seed.  The stored fact is never read
@@ -26,6 +26,8 @@ Idempotency assumes one writer per target, as one streaming query is.
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -60,19 +62,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def list_batches(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of the ``batch_id=N`` folders directly below ``path``."""
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path`` (none if it is missing)."""
     if not path_exists(spark, path):
         return []
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(f"{BATCH}="):
-            out.append(int(name.split("=", 1)[1]))
-    return out
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
+def list_batches(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the ``batch_id=N`` folders directly below ``path``."""
+    return [int(n.split("=", 1)[1]) for n in list_dirs(spark, path) if n.startswith(f"{BATCH}=")]
+
+
+def new_attempt() -> str:
+    """A folder name for one attempt at a batch; later attempts sort later."""
+    return f"attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_attempt(spark: SparkSession, path: str) -> str | None:
+    """The newest complete attempt folder below ``path``, if any."""
+    done = [n for n in list_dirs(spark, path)
+            if n.startswith("attempt-") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
+    return f"{path}/{max(done)}" if done else None
 
 
 def overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
@@ -133,13 +147,16 @@ def read_parts(spark: SparkSession, path: str, schema: T.StructType, parts: Part
 
 
 def land_rows(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a batch's placed rows into its own (month, batch) partitions."""
+    """Append a batch's placed rows to its own (month, batch) partitions.
+
+    Landing only ever adds files.  A replayed batch adds the same rows
+    again, and every reader of landed rows drops exact copies.
+    """
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         .hint("rebalance", MONTH)
         .sortWithinPartitions(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .partitionBy(MONTH, BATCH)
         .parquet(path)
     )
@@ -200,14 +217,24 @@ class Layout:
         return f"{self.root}/log"
 
 
+def write_seed(df: DataFrame, path: str) -> str:
+    """Write a seed, partitioned like the fact, into a fresh attempt folder."""
+    target = f"{path}/{new_attempt()}"
+    df.hint("rebalance", MONTH, BUCKET).write.mode("errorifexists").partitionBy(MONTH, BUCKET).parquet(
+        target
+    )
+    return target
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write a batch's intermediate rows once and read them back.
+    """Write a batch's intermediate rows once, in a fresh attempt folder, and read them back.
 
     Later steps read the staged copy, so the source files are scanned once
     and a recomputation after a lost executor sees the same rows.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    target = f"{path}/{new_attempt()}"
+    df.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
 # -- items ----------------------------------------------------------------------
@@ -236,11 +263,12 @@ class ItemLanding:
         Snapshots are found by folder name, so an empty snapshot (every
         pending item resolved) still counts as the latest one.
         """
-        earlier = [b for b in list_batches(self.spark, self.layout.pending) if b < batch_id]
-        if not earlier:
-            return None
-        path = f"{self.layout.pending}/{BATCH}={max(earlier)}"
-        return self.spark.read.schema(self.schema).parquet(path)
+        for b in sorted((b for b in list_batches(self.spark, self.layout.pending) if b < batch_id),
+                        reverse=True):
+            path = latest_attempt(self.spark, f"{self.layout.pending}/{BATCH}={b}")
+            if path is not None:
+                return self.spark.read.schema(self.schema).parquet(path)
+        return None
 
     def land(self, items: DataFrame, batch_id: int) -> DataFrame:
         """Land the batch's items and any pending ones whose order now exists.
@@ -258,8 +286,8 @@ class ItemLanding:
         )
         landed = placed.where(F.col(MONTH).isNotNull())
         land_rows(landed, self.layout.landed, batch_id)
-        placed.where(F.col(MONTH).isNull()).select(*cols).write.mode("overwrite").parquet(
-            f"{self.layout.pending}/{BATCH}={batch_id}"
+        placed.where(F.col(MONTH).isNull()).select(*cols).write.mode("errorifexists").parquet(
+            f"{self.layout.pending}/{BATCH}={batch_id}/{new_attempt()}"
         )
         return landed
 
@@ -318,14 +346,12 @@ class ActivityFromItems:
 
     def seed(self) -> None:
         """Write the order-free fact as base and as the starting target (once)."""
-        if path_exists(self.spark, f"{self.layout.base}/_SUCCESS"):
+        if latest_attempt(self.spark, self.layout.base) is not None:
             return
         no_orders = self.spark.createDataFrame([], SCHEMAS["shop_orders"])
         base = self._place(build_website_activity(self.sessions, self.pageviews, no_orders))
-        base.hint("rebalance", MONTH, BUCKET).write.mode("overwrite").partitionBy(MONTH, BUCKET).parquet(
-            self.layout.base
-        )
-        seeded = self.spark.read.schema(with_place(activity_schema(self.spark))).parquet(self.layout.base)
+        path = write_seed(base, self.layout.base)
+        seeded = self.spark.read.schema(with_place(activity_schema(self.spark))).parquet(path)
         overwrite_partitions(seeded, self.target, [MONTH, BUCKET])
 
     def rebuild_for_orders(self, order_ids: DataFrame) -> None:
@@ -342,7 +368,9 @@ class ActivityFromItems:
         parts = touched_partitions(placed)
         if not parts:
             return
-        base = read_parts(self.spark, self.layout.base, activity_schema(self.spark), parts)
+        base = read_parts(
+            self.spark, latest_attempt(self.spark, self.layout.base), activity_schema(self.spark), parts
+        )
         session_orders = orders.join(
             base.select("website_session_id").distinct(), "website_session_id", "left_semi"
         )
@@ -371,17 +399,16 @@ class SalesFromRefunds:
         self.buckets = buckets
 
     def seed(self) -> None:
-        if path_exists(self.spark, f"{self.layout.base}/_SUCCESS"):
+        """Write the refund-free fact as base and as the starting target (once)."""
+        if latest_attempt(self.spark, self.layout.base) is not None:
             return
         no_refunds = self.spark.createDataFrame([], SCHEMAS["order_item_refunds"])
         base = build_sales_performance(self.items, self.orders, self.products, no_refunds)
         base = base.withColumn(MONTH, F.col("order_created_at_mth_end_dt")).withColumn(
             BUCKET, bucket_of(F.col("order_id"), self.buckets)
         )
-        base.hint("rebalance", MONTH, BUCKET).write.mode("overwrite").partitionBy(MONTH, BUCKET).parquet(
-            self.layout.base
-        )
-        seeded = self.spark.read.schema(with_place(sales_schema(self.spark))).parquet(self.layout.base)
+        path = write_seed(base, self.layout.base)
+        seeded = self.spark.read.schema(with_place(sales_schema(self.spark))).parquet(path)
         overwrite_partitions(seeded, self.target, [MONTH, BUCKET])
 
     def land(self, refunds: DataFrame, batch_id: int) -> Parts:
@@ -406,7 +433,9 @@ class SalesFromRefunds:
         schema = SCHEMAS["order_item_refunds"]
         refunds = read_parts(self.spark, self.layout.landed, schema, parts, batch=True)
         refunds = refunds.drop(MONTH, BUCKET).dropDuplicates()
-        base = read_parts(self.spark, self.layout.base, sales_schema(self.spark), parts)
+        base = read_parts(
+            self.spark, latest_attempt(self.spark, self.layout.base), sales_schema(self.spark), parts
+        )
         fact = apply_refunds(base, refunds)
         overwrite_partitions(fact, self.target, [MONTH, BUCKET])
 
@@ -507,41 +536,61 @@ def maintain_activity(spark, feed_dir, orders, sessions, pageviews, root, bucket
     return read_activity_fact(spark, f"{root}/fact")
 
 
-def maintain_warehouse(spark, feed_dir, orders, products, refunds, sessions, pageviews, root,
-                       buckets=DEFAULT_BUCKETS):
+class WarehouseUpkeep:
     """One item stream: update the sales fact, then the session fact, then log.
 
     The log holds one message per landed item and fact, written per batch
-    into that batch's own partition after both facts are written, so a
-    replay rewrites it instead of adding to it.
+    after both facts are written.  Each try of a batch writes its own
+    attempt folder and readers take the newest complete one, so a replay
+    never doubles a batch's messages.
     """
-    layout = Layout(root)
-    landing = ItemLanding(spark, orders, layout, buckets)
-    sales = SalesFromItems(landing, products, refunds, f"{root}/sales_fact")
-    activity = ActivityFromItems(
-        spark, landing, sessions, pageviews, layout, f"{root}/activity_fact", buckets
-    )
-    activity.seed()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        landed = landing.land(batch, batch_id)
-        sales.rebuild(touched_partitions(landed))
-        activity.rebuild_for_orders(landed.select("order_id").distinct())
+    def __init__(self, spark, orders, products, refunds, sessions, pageviews, root,
+                 buckets=DEFAULT_BUCKETS):
+        self.spark = spark
+        self.root = root
+        self.layout = Layout(root)
+        self.landing = ItemLanding(spark, orders, self.layout, buckets)
+        self.sales = SalesFromItems(self.landing, products, refunds, f"{root}/sales_fact")
+        self.activity = ActivityFromItems(
+            spark, self.landing, sessions, pageviews, self.layout, f"{root}/activity_fact", buckets
+        )
+        self.activity.seed()
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        landed = self.landing.land(batch, batch_id)
+        self.sales.rebuild(touched_partitions(landed))
+        self.activity.rebuild_for_orders(landed.select("order_id").distinct())
         at = now_wallclock()
         ids = F.col("order_id").cast("string")
         log = landed.select(F.explode(F.array(
             F.concat(F.lit(SALES_MESSAGE), ids), F.concat(F.lit(ACTIVITY_MESSAGE), ids)
         )).alias("message")).withColumn("processed_dttm", F.lit(at).cast("timestamp_ntz"))
-        log.write.mode("overwrite").parquet(f"{layout.log}/{BATCH}={batch_id}")
+        log.write.mode("errorifexists").parquet(f"{self.layout.log}/{BATCH}={batch_id}/{new_attempt()}")
 
-    run_feed(spark, feed_dir, SCHEMAS["order_items"], f"{root}/checkpoint", handle)
+    def sales_fact(self) -> DataFrame:
+        return read_sales_fact(self.spark, f"{self.root}/sales_fact")
+
+    def activity_fact(self) -> DataFrame:
+        return read_activity_fact(self.spark, f"{self.root}/activity_fact")
+
+
+def maintain_warehouse(spark, feed_dir, orders, products, refunds, sessions, pageviews, root,
+                       buckets=DEFAULT_BUCKETS) -> WarehouseUpkeep:
+    """Run :class:`WarehouseUpkeep` over every file now in ``feed_dir``."""
+    job = WarehouseUpkeep(spark, orders, products, refunds, sessions, pageviews, root, buckets)
+    run_feed(spark, feed_dir, SCHEMAS["order_items"], f"{root}/checkpoint", job.handle)
+    return job
 
 
 def read_upkeep_log(spark: SparkSession, root: str) -> DataFrame:
+    """The upkeep log: for every batch, the rows of its newest complete attempt."""
     path = Layout(root).log
-    if not path_exists(spark, path):
+    attempts = [latest_attempt(spark, f"{path}/{BATCH}={b}") for b in sorted(list_batches(spark, path))]
+    attempts = [a for a in attempts if a is not None]
+    if not attempts:
         return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_SCHEMA.fieldNames())
+    return spark.read.schema(LOG_SCHEMA).parquet(*attempts)
 
 
 def maintain_refunds(spark, feed_dir, items, orders, products, root, buckets=DEFAULT_BUCKETS):

@@ -105,3 +105,18 @@ def test_daily_counts_survive_a_restart(spark):
     sessions.where("website_session_id > 2").write.parquet(f"{root}/feed/2")
     got = daily.daily_traffic(spark, f"{root}/feed", f"{root}/job")
     _same(got, daily.daily_traffic_counts(sessions))
+
+
+def test_warehouse_log_is_exactly_once_under_replay(spark):
+    items, orders, products, refunds = basket_case(spark)
+    sessions, views, _ = session_case(spark)
+    root = tempfile.mkdtemp(prefix="warehouse-")
+    job = upkeep.WarehouseUpkeep(spark, orders, products, refunds, sessions, views, root, 2)
+    first = items.where("order_id <= 2")
+    second = items.where("order_id > 2")
+    for batch_id, batch in [(0, first), (1, second), (1, second)]:
+        job.handle(batch, batch_id)
+    log = upkeep.read_upkeep_log(spark, root)
+    assert log.count() == 2 * items.count()
+    assert log.where(F.col("message").endswith(": 4")).count() == 2 * 4
+    _same(job.sales_fact(), build_sales_performance(items, orders, products, refunds))
