@@ -68,3 +68,19 @@ def test_week_numbers_follow_the_sunday_rule_for_forty_years(spark):
         ).fetchall()
     )
     assert got == want
+
+
+def test_warehouse_batch_run_is_rerunnable(spark, small_dir):
+    from clickledger.plans import warehouse
+    from clickledger.sources.tables import Tables
+    from tests.compare import rows_of_spark
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="batch-"))
+    t = Tables(spark, small_dir)
+    first = {r.table_name: r.n_rows for r in warehouse.run_warehouse_batch(wh, t).collect()}
+    kpi = rows_of_spark(wh.read("sales_kpi_monthly"))
+    second = {r.table_name: r.n_rows for r in warehouse.run_warehouse_batch(wh, t).collect()}
+    assert first == second
+    assert rows_of_spark(wh.read("sales_kpi_monthly")) == kpi
+    assert wh.read("sales_performance").count() == first["sales_performance"]
+    assert wh.read_log().count() == 6
