@@ -65,6 +65,27 @@ SCHEMAS: dict[str, T.StructType] = {
         ("review_comment_title", S), ("review_comment_message", S),
         ("review_creation_date", TS), ("review_answer_timestamp", TS),
     ),
+    # Marketplace exports with no test table of their own; the loaders accept them.
+    "mp_geolocation": _schema(
+        ("geolocation_zip_code_prefix", T.DecimalType(10, 0)),
+        ("geolocation_lat", T.DecimalType(20, 14)), ("geolocation_lng", T.DecimalType(20, 14)),
+        ("geolocation_city", S), ("geolocation_state", S),
+    ),
+    "mp_order_payments": _schema(
+        ("order_id", S), ("payment_sequential", I), ("payment_type", S),
+        ("payment_installments", I), ("payment_value", MP_MONEY),
+    ),
+    "mp_products": _schema(
+        ("product_id", S), ("product_category_name", S), ("product_name_lenght", I),
+        ("product_description_lenght", I), ("product_photos_qty", I), ("product_weight_g", I),
+        ("product_length_cm", I), ("product_height_cm", I), ("product_width_cm", I),
+    ),
+    "mp_sellers": _schema(
+        ("seller_id", S), ("seller_zip_code_prefix", I), ("seller_city", S), ("seller_state", S),
+    ),
+    "mp_category_translation": _schema(
+        ("product_category_name", S), ("product_category_name_english", S),
+    ),
 }
 
 SHOP_TABLES = (
