@@ -36,7 +36,12 @@ DEFAULT_EXCLUDED_SESSIONS = (1,)
 def sales_kpi_monthly(sales: DataFrame, after: dt.date = DEFAULT_KPI_AFTER) -> DataFrame:
     """Monthly KPIs per product name over orders placed after ``after``."""
     keys = ["order_year", "order_month", "product_name"]
-    f = sales.where(F.to_date("order_created_at_dttm") > F.lit(after)).select(
+    # The month predicate is implied by the date one; it lets a fact stored by
+    # month skip the earlier months' files.
+    f = sales.where(
+        (F.col("order_created_at_mth_end_dt") >= F.last_day(F.lit(after)))
+        & (F.to_date("order_created_at_dttm") > F.lit(after))
+    ).select(
         F.col("order_created_at_yr").alias("order_year"),
         F.col("order_created_at_mth_end_dt").alias("order_month"),
         "product_name", "order_id", "order_item_id", "margin_usd", "is_refunded",
@@ -111,6 +116,7 @@ def _traffic_sessions(activity: DataFrame, after: dt.date) -> DataFrame:
     """Paid sessions after ``after``, one row per session with its measures."""
     a = activity.where(
         F.col("utm_source").isNotNull()
+        & (F.col("session_created_at_mth_end") >= F.last_day(F.lit(after)))
         & (F.col("session_created_at_wk_start") > F.lit(after))
     )
     one_page = F.col("number_of_pages_visited") == 1

@@ -260,16 +260,37 @@ def traffic_weekly_by_source_run(spark: SparkSession, tables_dir: str) -> DataFr
     return marts.traffic_weekly_by_source(activity_fact(Tables(spark, tables_dir)))
 
 
-def activity_lookup_run(
-    spark: SparkSession, tables_dir: str, session_id: int = 1, order_id: int = 1
+def activity_lookup(
+    sessions: DataFrame, pageviews: DataFrame, orders: DataFrame, session_id: int, order_id: int
 ) -> DataFrame:
-    """Session-fact rows of one session id or one order id."""
-    a = activity_fact(Tables(spark, tables_dir))
+    """Session-fact rows of one session id or one order id.
+
+    The fact is built only for the sessions that can match: the given one and
+    the session of the given order.  That id set has at most two values, so
+    it is broadcast into semi-joins that cut every input down first.
+    """
+    wanted = orders.where(F.col("order_id") == F.lit(order_id)).select("website_session_id").union(
+        sessions.sparkSession.createDataFrame([(session_id,)], "website_session_id bigint")
+    ).distinct()
+    ids = F.broadcast(wanted)
+    a = build_website_activity(
+        sessions.join(ids, "website_session_id", "left_semi"),
+        pageviews.join(ids, "website_session_id", "left_semi"),
+        orders.join(ids, "website_session_id", "left_semi"),
+    )
     return a.where(
         (F.col("website_session_id") == F.lit(session_id)) | (F.col("order_id") == F.lit(order_id))
     )
 
 
+def activity_lookup_run(
+    spark: SparkSession, tables_dir: str, session_id: int = 1, order_id: int = 1
+) -> DataFrame:
+    """Session-fact rows of session 1 or order 1."""
+    t = Tables(spark, tables_dir)
+    return activity_lookup(t.website_sessions, t.website_pageviews, t.shop_orders, session_id, order_id)
+
+
 # Reference SQL (DuckDB) for the runs whose result is stated over the facts.
 
 WAREHOUSE_BATCH_RUN_SQL = (

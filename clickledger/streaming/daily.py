@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.numeric import blank_to_null
+from clickledger.runtime import maybe_broadcast
 from clickledger.sources.store import Warehouse
 from clickledger.sources.tables import SCHEMAS
 
@@ -35,7 +36,7 @@ def daily_traffic_counts(sessions: DataFrame) -> DataFrame:
 
 def daily_sales_totals(items: DataFrame, products: DataFrame) -> DataFrame:
     """Items, revenue, cost and margin per day and product (product must exist)."""
-    catalogue = F.broadcast(products.select("product_id", "product_name"))
+    catalogue = maybe_broadcast(products.select("product_id", "product_name"))
     g = items.join(catalogue, "product_id").groupBy(
         F.to_date("created_at").alias("sale_date"), "product_id", "product_name"
     ).agg(
