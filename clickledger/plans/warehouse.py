@@ -23,7 +23,7 @@ from clickledger.plans.sales import SALES_PARTITION, build_sales_performance, sa
 from clickledger.plans.traffic import (
     ACTIVITY_PARTITION, build_website_activity, website_activity_cte,
 )
-from clickledger.runtime import fresh_dir
+from clickledger.runtime import fresh_dir, maybe_broadcast
 from clickledger.sources.store import Warehouse, now_wallclock
 from clickledger.sources.tables import Tables
 
@@ -266,13 +266,13 @@ def activity_lookup(
     """Session-fact rows of one session id or one order id.
 
     The fact is built only for the sessions that can match: the given one and
-    the session of the given order.  That id set has at most two values, so
-    it is broadcast into semi-joins that cut every input down first.
+    the session(s) of the given order.  That id set is tiny (its size is
+    checked before it is broadcast) and semi-joins cut every input down first.
     """
     wanted = orders.where(F.col("order_id") == F.lit(order_id)).select("website_session_id").union(
         sessions.sparkSession.createDataFrame([(session_id,)], "website_session_id bigint")
     ).distinct()
-    ids = F.broadcast(wanted)
+    ids = maybe_broadcast(wanted)
     a = build_website_activity(
         sessions.join(ids, "website_session_id", "left_semi"),
         pageviews.join(ids, "website_session_id", "left_semi"),
