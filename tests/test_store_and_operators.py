@@ -84,3 +84,34 @@ def test_warehouse_batch_run_is_rerunnable(spark, small_dir):
     assert rows_of_spark(wh.read("sales_kpi_monthly")) == kpi
     assert wh.read("sales_performance").count() == first["sales_performance"]
     assert wh.read_log().count() == 6
+
+
+def test_scheduled_refresh_logs_every_run(spark, small_dir):
+    from clickledger.plans import warehouse
+    from clickledger.sources.tables import Tables
+    from tests.compare import rows_of_spark
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="schedule-"))
+    t = Tables(spark, small_dir)
+    at = [dt.datetime(2015, 4, 1, 0, m) for m in range(3)]
+    warehouse.scheduled_refresh(wh, t, [("cross_sell_yearly", at[0])])
+    first = rows_of_spark(wh.read("cross_sell_yearly"))
+    log = warehouse.scheduled_refresh(wh, t, [("cross_sell_yearly", at[1]), ("cross_sell_yearly", at[2])])
+    assert rows_of_spark(wh.read("cross_sell_yearly")) == first
+    assert sorted(r.processed_dttm for r in log.collect()) == at
+    assert {r.message for r in log.collect()} == {
+        "Scheduled event was executed for the cross_sell_yearly table."
+    }
+
+
+def test_unparsable_documents_are_set_aside(spark):
+    from clickledger.sources import documents
+
+    # Made-up bodies: one valid, one truncated.
+    docs = spark.createDataFrame(
+        [(1, "bookstore", None, '{"bookstore": {"book": []}}'), (2, "bookstore", None, '{"bookstore": ')],
+        "doc_id bigint, doc_kind string, received_at timestamp_ntz, body string",
+    )
+    path = tempfile.mkdtemp(prefix="aside-") + "/invalid"
+    documents.set_aside_invalid(docs, documents.validate_documents(docs), path)
+    assert [r.doc_id for r in spark.read.parquet(path).collect()] == [2]
