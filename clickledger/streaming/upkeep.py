@@ -42,6 +42,7 @@ from clickledger.sources.store import LOG_SCHEMA, now_wallclock
 from clickledger.sources.tables import SCHEMAS
 
 MONTH, BUCKET, BATCH = "_month", "_bucket", "batch_id"
+ORDER_TS, ORDER_SESSION = "_order_ts", "_order_session"
 DEFAULT_BUCKETS = 4
 
 SALES_MESSAGE = "Trigger was executed. New order id was inserted into the sales_performance table: "
@@ -240,7 +241,12 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 # -- items ----------------------------------------------------------------------
 
 class ItemLanding:
-    """Lands order items by their order's (month, bucket); keeps orphans pending."""
+    """Lands order items by their order's (month, bucket); keeps orphans pending.
+
+    Each landed item carries its order's time and session, taken from the
+    orders table when it lands, so later rebuilds need not read that table
+    again and a replay sees the same values.
+    """
 
     def __init__(self, spark: SparkSession, orders: DataFrame, layout: Layout, buckets: int):
         self.spark = spark
@@ -248,11 +254,16 @@ class ItemLanding:
         self.layout = layout
         self.buckets = buckets
         self.schema = SCHEMAS["order_items"]
+        self.landed_schema = T.StructType(list(self.schema.fields) + [
+            T.StructField(ORDER_TS, T.TimestampNTZType()), T.StructField(ORDER_SESSION, T.LongType()),
+        ])
 
-    def order_place(self, orders: DataFrame | None = None) -> DataFrame:
+    def order_place(self, orders: DataFrame | None = None, details: bool = False) -> DataFrame:
         o = self.orders if orders is None else orders
+        extra = [F.col("created_at").alias(ORDER_TS), F.col("website_session_id").alias(ORDER_SESSION)]
         return o.select(
             "order_id",
+            *(extra if details else []),
             cal.month_end(F.col("created_at")).alias(MONTH),
             bucket_of(F.col("order_id"), self.buckets).alias(BUCKET),
         )
@@ -281,7 +292,9 @@ class ItemLanding:
         if prev is not None:
             candidates = candidates.unionByName(prev.select(*cols))
         placed = stage(
-            candidates.join(self.order_place(), "order_id", "left").select(*cols, MONTH, BUCKET),
+            candidates.join(self.order_place(details=True), "order_id", "left").select(
+                *cols, ORDER_TS, ORDER_SESSION, MONTH, BUCKET
+            ),
             f"{self.layout.staging}/items/{BATCH}={batch_id}",
         )
         landed = placed.where(F.col(MONTH).isNotNull())
@@ -294,8 +307,10 @@ class ItemLanding:
     def read(self, parts: Parts) -> DataFrame:
         """All items landed so far in the given partitions, copies collapsed."""
         if not parts:
-            return self.spark.createDataFrame([], with_place(self.schema))
-        return read_parts(self.spark, self.layout.landed, self.schema, parts, batch=True).dropDuplicates()
+            return self.spark.createDataFrame([], with_place(self.landed_schema))
+        return read_parts(
+            self.spark, self.layout.landed, self.landed_schema, parts, batch=True
+        ).dropDuplicates()
 
 
 class SalesFromItems:
@@ -311,9 +326,11 @@ class SalesFromItems:
         if not parts:
             return
         items = self.landing.read(parts)
-        orders = self.landing.orders.join(items.select("order_id"), "order_id", "left_semi")
+        orders = items.select("order_id", F.col(ORDER_TS).alias("created_at")).distinct()
         refunds = self.refunds.join(items.select("order_item_id"), "order_item_id", "left_semi")
-        fact = build_sales_performance(items.drop(MONTH, BUCKET), orders, self.products, refunds)
+        fact = build_sales_performance(
+            items.select(*self.landing.schema.fieldNames()), orders, self.products, refunds
+        )
         fact = fact.withColumn(MONTH, F.col("order_created_at_mth_end_dt")).withColumn(
             BUCKET, bucket_of(F.col("order_id"), self.landing.buckets)
         )
@@ -354,11 +371,10 @@ class ActivityFromItems:
         seeded = self.spark.read.schema(with_place(activity_schema(self.spark))).parquet(path)
         overwrite_partitions(seeded, self.target, [MONTH, BUCKET])
 
-    def rebuild_for_orders(self, order_ids: DataFrame) -> None:
+    def rebuild_for_items(self, landed: DataFrame) -> None:
+        """Rebuild the sessions whose orders gained items in ``landed``."""
         orders = self.landing.orders
-        touched_sessions = orders.join(order_ids, "order_id", "left_semi").select(
-            "website_session_id"
-        ).distinct()
+        touched_sessions = landed.select(F.col(ORDER_SESSION).alias("website_session_id")).distinct()
         placed = self._place(
             self.sessions.join(touched_sessions, "website_session_id", "left_semi").select(
                 "website_session_id",
@@ -530,7 +546,7 @@ def maintain_activity(spark, feed_dir, orders, sessions, pageviews, root, bucket
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         landed = landing.land(batch, batch_id)
-        activity.rebuild_for_orders(landed.select("order_id").distinct())
+        activity.rebuild_for_items(landed)
 
     run_feed(spark, feed_dir, SCHEMAS["order_items"], f"{root}/checkpoint", handle)
     return read_activity_fact(spark, f"{root}/fact")
@@ -560,7 +576,7 @@ class WarehouseUpkeep:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         landed = self.landing.land(batch, batch_id)
         self.sales.rebuild(touched_partitions(landed))
-        self.activity.rebuild_for_orders(landed.select("order_id").distinct())
+        self.activity.rebuild_for_items(landed)
         at = now_wallclock()
         ids = F.col("order_id").cast("string")
         log = landed.select(F.explode(F.array(
