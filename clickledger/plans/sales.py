@@ -7,9 +7,11 @@ every item of the order.
 
 Plan shape: the primary item is an aggregate per order (map-side partial,
 so even an order holding a large share of all items collapses before the
-shuffle) joined back on ``order_id``; items and orders meet on the same key,
-so the planner shuffles the items once by ``order_id``.  The 8-row product
-catalogue is broadcast behind a size check.
+shuffle) joined back on ``order_id``, the key on which items and orders
+also meet, so those joins share one shuffle of the items.  Refunds attach
+by item id, which costs a second shuffle of the item rows; refunds are a
+small side.  The product catalogue (a handful of rows) is broadcast behind
+a size check.
 """
 
 from __future__ import annotations
