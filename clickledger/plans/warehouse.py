@@ -10,6 +10,7 @@ place.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,19 +95,28 @@ def run_warehouse_batch(wh: Warehouse, t: Tables, at: dt.datetime | None = None)
     Counts are read from the written versions.
     """
     staged: dict[str, str] = {}
-    staged[SALES_FACT] = wh.stage(sales_fact(t), SALES_FACT, SALES_PARTITION)
-    staged[ACTIVITY_FACT] = wh.stage(activity_fact(t), ACTIVITY_FACT, ACTIVITY_PARTITION)
-    sales = wh.spark.read.parquet(wh.path_of(SALES_FACT, staged[SALES_FACT]))
-    activity = wh.spark.read.parquet(wh.path_of(ACTIVITY_FACT, staged[ACTIVITY_FACT]))
-    staged[KPI_MART] = wh.stage(marts.sales_kpi_monthly(sales), KPI_MART)
-    staged[CROSS_SELL_MART] = wh.stage(marts.cross_sell_yearly(sales), CROSS_SELL_MART)
-    staged[TRAFFIC_MART] = wh.stage(marts.website_traffic_weekly(activity), TRAFFIC_MART)
-    for name, version in staged.items():
-        wh.commit(name, version)
+    # Independent writes are submitted as concurrent Spark jobs; each thread
+    # only plans and waits, the work runs on the executors.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        facts = {
+            SALES_FACT: pool.submit(wh.stage, sales_fact(t), SALES_FACT, SALES_PARTITION),
+            ACTIVITY_FACT: pool.submit(wh.stage, activity_fact(t), ACTIVITY_FACT, ACTIVITY_PARTITION),
+        }
+        staged.update({name: f.result() for name, f in facts.items()})
+        sales = wh.spark.read.parquet(wh.path_of(SALES_FACT, staged[SALES_FACT]))
+        activity = wh.spark.read.parquet(wh.path_of(ACTIVITY_FACT, staged[ACTIVITY_FACT]))
+        mart_jobs = {
+            KPI_MART: pool.submit(wh.stage, marts.sales_kpi_monthly(sales), KPI_MART),
+            CROSS_SELL_MART: pool.submit(wh.stage, marts.cross_sell_yearly(sales), CROSS_SELL_MART),
+            TRAFFIC_MART: pool.submit(wh.stage, marts.website_traffic_weekly(activity), TRAFFIC_MART),
+        }
+        staged.update({name: f.result() for name, f in mart_jobs.items()})
+    for name in (SALES_FACT, ACTIVITY_FACT, *MARTS):
+        wh.commit(name, staged[name])
     wh.append_log([refresh_message(m) for m in MARTS], at or now_wallclock())
     counts = [
-        (name, wh.spark.read.parquet(wh.path_of(name, version)).count())
-        for name, version in staged.items()
+        (name, wh.spark.read.parquet(wh.path_of(name, staged[name])).count())
+        for name in (SALES_FACT, ACTIVITY_FACT, *MARTS)
     ]
     schema = T.StructType([
         T.StructField("table_name", T.StringType(), False),
