@@ -6,12 +6,11 @@ plain data; the checks themselves are generic (:mod:`clickledger.operators.quali
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.operators.numbering import assign_ids
+from clickledger.operators.relational import union_all
 from clickledger.operators.quality import (
     basket_sizes, check_domains, check_foreign_key, check_not_null, check_primary_key,
 )
@@ -68,27 +67,23 @@ SHOP_AT_LEAST_ONE: dict[str, list[str]] = {"shop_orders": ["items_purchased"]}
 CHECKED_TABLES = SHOP_TABLES + MARKETPLACE_TABLES + ("birdstrikes", "catalog_documents")
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def primary_key_violations(t: Tables) -> DataFrame:
-    return _union([check_primary_key(getattr(t, n), n, k) for n, k in PRIMARY_KEYS.items()])
+    return union_all([check_primary_key(getattr(t, n), n, k) for n, k in PRIMARY_KEYS.items()])
 
 
 def orphan_rows(t: Tables) -> DataFrame:
-    return _union([
+    return union_all([
         check_foreign_key(getattr(t, c), cc, getattr(t, p), pc, f"{c}.{cc}")
         for c, cc, p, pc in FOREIGN_KEYS
     ])
 
 
 def null_counts(t: Tables) -> DataFrame:
-    return _union([check_not_null(getattr(t, n), n) for n in CHECKED_TABLES])
+    return union_all([check_not_null(getattr(t, n), n) for n in CHECKED_TABLES])
 
 
 def domain_violations(t: Tables) -> DataFrame:
-    return _union([
+    return union_all([
         check_domains(
             getattr(t, n), n, SHOP_WIDTHS.get(n, {}), SHOP_NON_NEGATIVE.get(n, []),
             SHOP_AT_LEAST_ONE.get(n, []),
