@@ -7,7 +7,6 @@ plain data; the checks themselves are generic (:mod:`clickledger.operators.quali
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickledger.operators.numbering import assign_ids
 from clickledger.operators.relational import union_all
