@@ -30,7 +30,7 @@ GROUPS, BANDS = 6, 5  # groups of texts, and bands of frequency within each
 CLASSES = GROUPS * BANDS + 2  # and one for rare words, one for the end
 RARE_CLASS, END_CLASS = CLASSES - 2, CLASSES - 1
 FEATURES = 1 << 15
-BATCH, RATE, CAUTION, ROUNDS = 8192, 0.5, 4.0, 2
+BATCH, RATE, CAUTION, ROUNDS = 8192, 0.5, 4.0, 1
 COUNTED = 400_000  # distinct words a task counts before it passes them on
 PART = 1 << 16  # numbers in one part of an array that tasks add up
 RARE, END, START = 0, -1, -2  # word ids besides those of frequent words, which start at 1

@@ -43,7 +43,7 @@ class WordIds:
         """Ids as little-endian unsigned 32-bit integers."""
         words = text.encode("utf-8", "replace").split()
         known = self.known
-        new = list(set(words) - known.keys())
+        new = [w for w in set(words) if w not in known]
         if new:
             if len(known) > REMEMBERED:
                 known.clear()
