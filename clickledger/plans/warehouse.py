@@ -25,7 +25,7 @@ from clickledger.plans.traffic import (
     ACTIVITY_PARTITION, build_website_activity, website_activity_cte,
 )
 from clickledger.runtime import fresh_dir, maybe_broadcast
-from clickledger.sources.store import Warehouse, now_wallclock
+from clickledger.sources.store import LOG_SCHEMA, Warehouse, now_wallclock
 from clickledger.sources.tables import Tables
 
 SALES_FACT = "sales_performance"
@@ -111,8 +111,7 @@ def run_warehouse_batch(wh: Warehouse, t: Tables, at: dt.datetime | None = None)
             TRAFFIC_MART: pool.submit(wh.stage, marts.website_traffic_weekly(activity), TRAFFIC_MART),
         }
         staged.update({name: f.result() for name, f in mart_jobs.items()})
-    for name in (SALES_FACT, ACTIVITY_FACT, *MARTS):
-        wh.commit(name, staged[name])
+    wh.commit(staged)
     wh.append_log([refresh_message(m) for m in MARTS], at or now_wallclock())
     counts = [
         (name, wh.spark.read.parquet(wh.path_of(name, staged[name])).count())
@@ -128,11 +127,11 @@ def run_warehouse_batch(wh: Warehouse, t: Tables, at: dt.datetime | None = None)
 def scheduled_refresh(
     wh: Warehouse, t: Tables, runs: list[tuple[str, dt.datetime]]
 ) -> DataFrame:
-    """Run mart refreshes at the given times, in order; return their log rows."""
+    """Run mart refreshes at the given times, in order; return the log rows of these runs only."""
     for mart, at in runs:
         ensure_facts(wh, t, mart)
         refresh_mart(wh, mart, at)
-    return wh.read_log()
+    return wh.spark.createDataFrame([(refresh_message(mart), at) for mart, at in runs], LOG_SCHEMA)
 
 
 # -- runs over a folder of raw tables --------------------------------------------

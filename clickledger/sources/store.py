@@ -1,12 +1,12 @@
 """A folder of stored tables with all-or-nothing replacement.
 
-Each stored table is a set of immutable version folders plus a ``_commits``
-folder.  Replacing a table writes a new version folder in full and only then
-adds a commit marker naming it; readers follow the newest marker.  A write
-that fails half way therefore leaves the table exactly as it was, and a
-marker is one small file create, which every Hadoop file system does
-atomically.  Nothing is ever deleted: old versions stay readable until an
-operator clears them.
+Each stored table is a set of immutable version folders.  Replacing tables
+writes new version folders in full and only then adds one numbered marker that
+names the current version of every table; readers follow the highest number.  A
+write that fails half way leaves all tables as they were, and tables committed
+together change together.  A marker is written under another name and then
+renamed, so no reader sees half of it.  Nothing is ever deleted: old versions
+stay readable until an operator clears them.
 
 The refresh log is an append-only Parquet table next to the others.
 """
@@ -43,8 +43,9 @@ class Warehouse:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs, p
 
-    def _commit_dir(self, name: str) -> str:
-        return f"{self.root}/{name}/_commits"
+    @property
+    def _commit_dir(self) -> str:
+        return f"{self.root}/_commits"
 
     # -- tables ---------------------------------------------------------------
     def stage(self, df: DataFrame, name: str, partition_by: str | None = None) -> str:
@@ -67,37 +68,42 @@ class Warehouse:
         self._columns[(name, version)] = list(df.columns)
         return version
 
-    def commit(self, name: str, version: str) -> None:
-        """Make a staged version the current one."""
-        fs, p = self._fs_path(f"{self._commit_dir(name)}/{time.time_ns():020d}_{version}")
-        out = fs.create(p, False)
-        out.write(bytearray(json.dumps(self._columns.get((name, version), [])).encode("utf-8")))
-        out.close()
+    def commit(self, versions: dict[str, str]) -> None:
+        """Make staged versions the current ones, all at once.
+
+        If another writer commits first, its tables are kept and the next number is tried.
+        """
+        changed = {name: [v, self._columns.get((name, v), [])] for name, v in versions.items()}
+        fs, draft = self._fs_path(f"{self.root}/_drafts/{uuid.uuid4().hex}")
+        while True:
+            number, tables = self._state()
+            out = fs.create(draft, True)
+            out.write(bytearray(json.dumps(tables | changed).encode("utf-8")))
+            out.close()
+            _, marker = self._fs_path(f"{self._commit_dir}/{number + 1:012d}")
+            fs.mkdirs(marker.getParent())
+            if not fs.exists(marker) and fs.rename(draft, marker):
+                return
 
     def replace(self, df: DataFrame, name: str, partition_by: str | None = None) -> None:
         """Write ``df`` in place of the stored table ``name``."""
-        self.commit(name, self.stage(df, name, partition_by))
-
-    def _current_marker(self, name: str) -> str | None:
-        fs, p = self._fs_path(self._commit_dir(name))
-        if not fs.exists(p):
-            return None
-        names = sorted(s.getPath().getName() for s in fs.listStatus(p))
-        return names[-1] if names else None
-
-    def current_version(self, name: str) -> str | None:
-        marker = self._current_marker(name)
-        return marker.split("_", 1)[1] if marker else None
-
-    def _marker_columns(self, name: str, marker: str) -> list[str]:
-        fs, p = self._fs_path(f"{self._commit_dir(name)}/{marker}")
-        stream = fs.open(p)
+        self.commit({name: self.stage(df, name, partition_by)})
+
+    def _state(self) -> tuple[int, dict[str, list]]:
+        """The newest marker's number, and each table's version and columns by it."""
+        fs, p = self._fs_path(self._commit_dir)
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        if not names:
+            return 0, {}
+        stream = fs.open(self._fs_path(f"{self._commit_dir}/{max(names)}")[1])
         try:
-            jvm = self.spark.sparkContext._jvm
-            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return json.loads(text) if text else []
+        return int(max(names)), json.loads(text)
+
+    def current_version(self, name: str) -> str | None:
+        return self._state()[1].get(name, [None])[0]
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
@@ -107,11 +113,10 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The current version of a stored table, columns in their written order."""
-        marker = self._current_marker(name)
-        if marker is None:
+        version, cols = self._state()[1].get(name, (None, []))
+        if version is None:
             raise FileNotFoundError(f"no stored table {name!r} under {self.root}")
-        df = self.spark.read.parquet(self.path_of(name, marker.split("_", 1)[1]))
-        cols = self._marker_columns(name, marker)
+        df = self.spark.read.parquet(self.path_of(name, version))
         return df.select(*cols) if cols else df
 
     def view(self, name: str, view_name: str | None = None) -> DataFrame:
@@ -164,12 +169,12 @@ def create_table(
 ) -> DataFrame:
     """Register an empty, typed Parquet table in the catalog (in ``database`` if given).
 
-    An existing table of the same name is left in place; the returned
-    DataFrame reads the table.
+    A table of that name is dropped from the catalog first.  The new one lives in
+    a fresh folder below ``path``, so it is empty whatever the old one held.
     """
     full = f"{database}.{name}" if database else name
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    if not spark.catalog.tableExists(full):
-        spark.catalog.createTable(full, path=path, source="parquet", schema=schema)
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.catalog.createTable(full, path=f"{path}/{uuid.uuid4().hex}", source="parquet", schema=schema)
     return spark.table(full)

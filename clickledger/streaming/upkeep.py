@@ -29,7 +29,6 @@ import datetime as dt
 import time
 import uuid
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +47,7 @@ DEFAULT_BUCKETS = 4
 SALES_MESSAGE = "Trigger was executed. New order id was inserted into the sales_performance table: "
 ACTIVITY_MESSAGE = "Trigger was executed. New order id was inserted into the website_activity table: "
 
-Parts = list[tuple[dt.date, int]]
+Parts = DataFrame  # distinct (month, bucket) pairs
 
 
 # -- plumbing ------------------------------------------------------------------
@@ -106,25 +105,35 @@ def overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
 
 
 def touched_partitions(df: DataFrame) -> Parts:
-    """The distinct (month, bucket) pairs of ``df``.
+    """The distinct (month, bucket) pairs of ``df``; they stay on the cluster."""
+    return df.select(MONTH, BUCKET).distinct()
 
-    The list is bounded by the number of fact partitions (months times
-    buckets), never by the data, so it is safe to bring to the driver and
-    turn into partition filters.
+
+def in_partitions(df: DataFrame, parts: Parts) -> DataFrame:
+    """The rows of ``df`` in any of ``parts``.
+
+    The months, of which the calendar bounds the number, prune the scan when it
+    is planned; the pairs are joined, however many there are.
     """
-    return [(r[0], r[1]) for r in df.select(MONTH, BUCKET).distinct().collect()]
+    months = [r[0] for r in parts.select(MONTH).distinct().collect()]
+    return df.where(F.col(MONTH).isin(months)).join(parts.where(F.col(BUCKET) >= 0), [MONTH, BUCKET], "left_semi")
 
 
-def partition_filter(parts: Parts) -> Column:
-    """A filter the Parquet scan prunes on, refined to the exact pairs."""
-    months = sorted({m for m, _ in parts})
-    buckets = sorted({b for _, b in parts})
-    coarse = F.col(MONTH).isin(months) & F.col(BUCKET).isin(buckets)
-    exact = reduce(
-        lambda a, b: a | b,
-        [(F.col(MONTH) == F.lit(m)) & (F.col(BUCKET) == F.lit(b)) for m, b in parts],
-    )
-    return coarse & exact
+def keep_buckets(spark: SparkSession, root: str, buckets: int) -> None:
+    """Record the number of buckets at a job's first start and refuse another one later.
+
+    Rows already placed would be looked for in the wrong bucket.
+    """
+    found = [n for n in list_dirs(spark, root) if n.startswith("buckets=")]
+    if not found:
+        make_dir(spark, f"{root}/buckets={buckets}")
+    elif found != [f"buckets={buckets}"]:
+        raise ValueError(f"{root} was started with {found[0]}, not buckets={buckets}")
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
 
 
 def with_place(schema: T.StructType, batch: bool = False) -> T.StructType:
@@ -143,7 +152,7 @@ def read_parts(spark: SparkSession, path: str, schema: T.StructType, parts: Part
     row groups of other buckets.
     """
     df = spark.read.schema(with_place(schema, batch)).option("basePath", path).parquet(path)
-    df = df.where(partition_filter(parts))
+    df = in_partitions(df, parts).select(*df.columns)
     return df.drop(BATCH) if batch else df
 
 
@@ -213,6 +222,11 @@ class Layout:
     def base(self) -> str:
         return f"{self.root}/seed"
 
+    @property
+    def seeded(self) -> str:
+        """Exists once both the seed and the fact made from it are in place."""
+        return f"{self.root}/seeded"
+
     @property
     def log(self) -> str:
         return f"{self.root}/log"
@@ -227,6 +241,13 @@ def write_seed(df: DataFrame, path: str) -> str:
     return target
 
 
+def finish_seed(spark: SparkSession, layout: Layout, base: DataFrame, schema: T.StructType, target: str) -> None:
+    """Write the seed unless an interrupted start already did, then the fact, then the marker for both."""
+    path = latest_attempt(spark, layout.base) or write_seed(base, layout.base)
+    overwrite_partitions(spark.read.schema(schema).parquet(path), target, [MONTH, BUCKET])
+    make_dir(spark, layout.seeded)
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write a batch's intermediate rows once, in a fresh attempt folder, and read them back.
 
@@ -306,8 +327,6 @@ class ItemLanding:
 
     def read(self, parts: Parts) -> DataFrame:
         """All items landed so far in the given partitions, copies collapsed."""
-        if not parts:
-            return self.spark.createDataFrame([], with_place(self.landed_schema))
         return read_parts(
             self.spark, self.layout.landed, self.landed_schema, parts, batch=True
         ).dropDuplicates()
@@ -323,7 +342,7 @@ class SalesFromItems:
         self.target = target
 
     def rebuild(self, parts: Parts) -> None:
-        if not parts:
+        if parts.isEmpty():
             return
         items = self.landing.read(parts)
         orders = items.select("order_id", F.col(ORDER_TS).alias("created_at")).distinct()
@@ -363,13 +382,11 @@ class ActivityFromItems:
 
     def seed(self) -> None:
         """Write the order-free fact as base and as the starting target (once)."""
-        if latest_attempt(self.spark, self.layout.base) is not None:
+        if path_exists(self.spark, self.layout.seeded):
             return
         no_orders = self.spark.createDataFrame([], SCHEMAS["shop_orders"])
         base = self._place(build_website_activity(self.sessions, self.pageviews, no_orders))
-        path = write_seed(base, self.layout.base)
-        seeded = self.spark.read.schema(with_place(activity_schema(self.spark))).parquet(path)
-        overwrite_partitions(seeded, self.target, [MONTH, BUCKET])
+        finish_seed(self.spark, self.layout, base, with_place(activity_schema(self.spark)), self.target)
 
     def rebuild_for_items(self, landed: DataFrame) -> None:
         """Rebuild the sessions whose orders gained items in ``landed``."""
@@ -382,7 +399,7 @@ class ActivityFromItems:
             )
         )
         parts = touched_partitions(placed)
-        if not parts:
+        if parts.isEmpty():
             return
         base = read_parts(
             self.spark, latest_attempt(self.spark, self.layout.base), activity_schema(self.spark), parts
@@ -416,16 +433,14 @@ class SalesFromRefunds:
 
     def seed(self) -> None:
         """Write the refund-free fact as base and as the starting target (once)."""
-        if latest_attempt(self.spark, self.layout.base) is not None:
+        if path_exists(self.spark, self.layout.seeded):
             return
         no_refunds = self.spark.createDataFrame([], SCHEMAS["order_item_refunds"])
         base = build_sales_performance(self.items, self.orders, self.products, no_refunds)
         base = base.withColumn(MONTH, F.col("order_created_at_mth_end_dt")).withColumn(
             BUCKET, bucket_of(F.col("order_id"), self.buckets)
         )
-        path = write_seed(base, self.layout.base)
-        seeded = self.spark.read.schema(with_place(sales_schema(self.spark))).parquet(path)
-        overwrite_partitions(seeded, self.target, [MONTH, BUCKET])
+        finish_seed(self.spark, self.layout, base, with_place(sales_schema(self.spark)), self.target)
 
     def land(self, refunds: DataFrame, batch_id: int) -> Parts:
         cols = SCHEMAS["order_item_refunds"].fieldNames()
@@ -444,7 +459,7 @@ class SalesFromRefunds:
         return touched_partitions(placed)
 
     def rebuild(self, parts: Parts) -> None:
-        if not parts:
+        if parts.isEmpty():
             return
         schema = SCHEMAS["order_item_refunds"]
         refunds = read_parts(self.spark, self.layout.landed, schema, parts, batch=True)
@@ -483,7 +498,7 @@ class ActivityFromPageviews:
         return touched_partitions(placed)
 
     def rebuild(self, parts: Parts) -> None:
-        if not parts:
+        if parts.isEmpty():
             return
         views = read_parts(
             self.spark, self.layout.landed, SCHEMAS["website_pageviews"], parts, batch=True
@@ -523,6 +538,7 @@ def run_feed(spark: SparkSession, feed_dir: str, schema: T.StructType, checkpoin
 
 def maintain_sales(spark, feed_dir, orders, products, refunds, root, buckets=DEFAULT_BUCKETS):
     """Keep ``<root>/fact`` equal to the sales fact over all items fed so far."""
+    keep_buckets(spark, root, buckets)
     layout = Layout(root)
     landing = ItemLanding(spark, orders, layout, buckets)
     sales = SalesFromItems(landing, products, refunds, f"{root}/fact")
@@ -539,6 +555,7 @@ def maintain_sales(spark, feed_dir, orders, products, refunds, root, buckets=DEF
 
 def maintain_activity(spark, feed_dir, orders, sessions, pageviews, root, buckets=DEFAULT_BUCKETS):
     """Keep ``<root>/fact`` equal to the session fact over orders that have items."""
+    keep_buckets(spark, root, buckets)
     layout = Layout(root)
     landing = ItemLanding(spark, orders, layout, buckets)
     activity = ActivityFromItems(spark, landing, sessions, pageviews, layout, f"{root}/fact", buckets)
@@ -565,6 +582,7 @@ class WarehouseUpkeep:
                  buckets=DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root
+        keep_buckets(spark, root, buckets)
         self.layout = Layout(root)
         self.landing = ItemLanding(spark, orders, self.layout, buckets)
         self.sales = SalesFromItems(self.landing, products, refunds, f"{root}/sales_fact")
@@ -611,6 +629,7 @@ def read_upkeep_log(spark: SparkSession, root: str) -> DataFrame:
 
 def maintain_refunds(spark, feed_dir, items, orders, products, root, buckets=DEFAULT_BUCKETS):
     """Keep the sales fact's refund columns current from a refund feed."""
+    keep_buckets(spark, root, buckets)
     layout = Layout(root)
     job = SalesFromRefunds(spark, items, orders, products, layout, f"{root}/fact", buckets)
     job.seed()
@@ -624,6 +643,7 @@ def maintain_refunds(spark, feed_dir, items, orders, products, root, buckets=DEF
 
 def maintain_activity_from_pageviews(spark, feed_dir, sessions, orders, root, buckets=DEFAULT_BUCKETS):
     """Keep the session fact current from the raw pageview feed."""
+    keep_buckets(spark, root, buckets)
     layout = Layout(root)
     job = ActivityFromPageviews(spark, sessions, orders, layout, f"{root}/fact", buckets)
 

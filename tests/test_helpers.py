@@ -23,10 +23,14 @@ def test_create_table_and_append(spark):
     schema = T.StructType([T.StructField("message", T.StringType()), T.StructField("n", T.LongType())])
     t = create_table(spark, "made_up_log", schema, f"{root}/log")
     assert t.count() == 0 and t.schema.fieldNames() == ["message", "n"]
-    append_rows(spark.createDataFrame([("a", 1)], schema), f"{root}/log")
-    append_rows(spark.createDataFrame([("b", 2)], schema), f"{root}/log")
-    spark.catalog.refreshTable("made_up_log")
+    for row in (("a", 1), ("b", 2)):
+        spark.createDataFrame([row], schema).write.insertInto("made_up_log")
     assert sorted(r.message for r in spark.table("made_up_log").collect()) == ["a", "b"]
+    again = create_table(spark, "made_up_log", T.StructType([T.StructField("other", T.DateType())]), f"{root}/log")
+    assert again.count() == 0 and again.schema.fieldNames() == ["other"]
+    append_rows(spark.createDataFrame([("a", 1)], schema), f"{root}/rows")
+    append_rows(spark.createDataFrame([("b", 2)], schema), f"{root}/rows")
+    assert spark.read.parquet(f"{root}/rows").count() == 2
     spark.sql("DROP TABLE made_up_log")
 
 

@@ -98,7 +98,8 @@ def test_scheduled_refresh_logs_every_run(spark, small_dir):
     first = rows_of_spark(wh.read("cross_sell_yearly"))
     log = warehouse.scheduled_refresh(wh, t, [("cross_sell_yearly", at[1]), ("cross_sell_yearly", at[2])])
     assert rows_of_spark(wh.read("cross_sell_yearly")) == first
-    assert sorted(r.processed_dttm for r in log.collect()) == at
+    assert sorted(r.processed_dttm for r in log.collect()) == at[1:]
+    assert sorted(r.processed_dttm for r in wh.read_log().collect()) == at
     assert {r.message for r in log.collect()} == {
         "Scheduled event was executed for the cross_sell_yearly table."
     }

@@ -86,22 +86,22 @@ def test_weekly_traffic_and_landing_pages(spark):
 def test_one_purchase(spark):
     from tests.builders import D as Dec, frame, ts
 
-    products = frame(spark, "products", [(1, ts("2014-01-01 00:00:00"), "Plush")])
+    products = frame(spark, "products", [(1, ts("2014-01-01 00:00:00"), "Lamp")])
     sessions = frame(spark, "website_sessions", [
-        (472880, ts("2015-03-19 08:00:00"), 9, 0, "ads", "brand", "c", "mobile", None),
+        (58121, ts("2015-03-19 08:00:00"), 9, 0, "ads", "brand", "c", "mobile", None),
     ])
-    urls = ["/home", "/products", "/plush", "/cart", "/shipping", "/billing", "/thank-you"]
+    urls = ["/home", "/products", "/lamp", "/cart", "/shipping", "/billing", "/thank-you"]
     views = frame(spark, "website_pageviews", [
-        (i + 1, ts(f"2015-03-19 08:0{i}:00"), 472880, u) for i, u in enumerate(urls)
+        (i + 1, ts(f"2015-03-19 08:0{i}:00"), 58121, u) for i, u in enumerate(urls)
     ])
-    orders = frame(spark, "shop_orders", [(32314, ts("2015-03-19 08:06:00"), 472880, 9, 1)])
+    orders = frame(spark, "shop_orders", [(907, ts("2015-03-19 08:06:00"), 58121, 9, 1)])
     items = frame(spark, "order_items", [
-        (40026, ts("2015-03-19 08:06:00"), 32314, 1, Dec("49.99"), Dec("19.49")),
+        (1466, ts("2015-03-19 08:06:00"), 907, 1, Dec("35.00"), Dec("12.25")),
     ])
     refunds = frame(spark, "order_item_refunds", [])
     (s,) = build_sales_performance(items, orders, products, refunds).collect()
     assert (s.margin_usd, s.is_primary_product, s.is_refunded, s.refund_amount_usd) == (
-        Dec("30.50"), 1, 0, Dec("0.00"),
+        Dec("22.75"), 1, 0, Dec("0.00"),
     )
     assert s.day_diff_order_refund is None
     assert (s.order_created_at_wk, s.order_created_at_wk_start_dt, s.order_created_at_mth_end_dt) == (
