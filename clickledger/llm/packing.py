@@ -37,11 +37,16 @@ class WordIds:
 
     def __init__(self, contents: str):
         self.tokenizer = Tokenizer.from_str(contents)
+        normalizer = self.tokenizer.normalizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        words = text.encode("utf-8", "replace").split()
+        raw = text.encode("utf-8", "replace")
+        if self.ignores_case and b"<|" not in raw:  # the names of special tokens keep their case
+            raw = raw.lower()
+        words = raw.split()
         known = self.known
         new = [w for w in set(words) if w not in known]
         if new:
