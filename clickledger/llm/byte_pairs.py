@@ -54,7 +54,7 @@ class BytePairs:
         self.added = {t["content"]: t["id"] for t in described["added_tokens"]}
         self.strings |= {i: s.encode() for s, i in self.added.items()}
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
-        self.words, self.chunks = _Remembered(self._merged), _Remembered(self._chunk)
+        self.words, self.chunks = Remembered(self._merged), Remembered(self._chunk)
 
     def _merged(self, word: str) -> bytes:
         """Ids of one word."""
@@ -98,7 +98,7 @@ class BytePairs:
         return joined.decode("utf-8", "replace").encode()
 
 
-class _Remembered(dict):
+class Remembered(dict):
     """A dictionary that makes the values it lacks."""
 
     def __init__(self, make):

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from clickledger.llm.byte_pairs import Remembered, printable_bytes
 from clickledger.llm.common import read, staged
 
 VOCABULARY = "word_bpe_49k.json"
@@ -27,35 +28,51 @@ SHARD_TOKENS, SHARD_DOCUMENTS = 1_500_000, 1024  # size of an index; a longer do
 QUERY_TERMS = 24  # terms of the seed with the most weight that look for neighbours
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75  # the usual BM25 parameters
 REMEMBERED = 500_000  # words a task remembers before it starts afresh
+SIGNS = ".,;:!?)%"  # signs that often follow a word
 
 
 class WordIds:
-    """Ids of texts; the ids of each word are asked from the tokenizer once.
+    """Ids of texts; each task asks for the ids of a word once.
 
-    Holds for tokenizers whose words never reach over ASCII white space.
+    Holds for tokenizers whose words never reach over ASCII white space.  Where
+    the tokenizer also parts letters from the signs after them, as a trial at the
+    start shows, its merges are applied to a word's letters without normalizing
+    and splitting the word first.
     """
 
     def __init__(self, contents: str):
         self.tokenizer = Tokenizer.from_str(contents)
-        normalizer = self.tokenizer.normalizer
+        self.model, normalizer = self.tokenizer.model, self.tokenizer.normalizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("A") == "a"
-        self.known: dict[bytes, bytes] = {}
+        self.characters = {b: c for c, b in printable_bytes().items()}
+        trial = "bücher...?"
+        self.parts_signs = self._merged("bücher") + self._merged("...?") == self._asked(trial)
+        self.known = Remembered(self._ids)
+
+    def _asked(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _merged(self, part: str) -> bytes:
+        """Ids of a part that the tokenizer would neither change nor split."""
+        symbols = part.encode().decode("latin-1").translate(self.characters)
+        return np.array([token.id for token in self.model.tokenize(symbols)], "<u4").tobytes()
+
+    def _ids(self, raw: bytes) -> bytes:
+        word = raw.decode("utf-8", "replace")
+        letters = word.rstrip(SIGNS)
+        # Latin letters in lower case stay as they are, whatever normal form is asked for.
+        if self.parts_signs and letters.isalpha() and max(letters) < "\u0250" and letters == letters.lower():
+            return self._merged(letters) + (self.known[word[len(letters):].encode()] if len(letters) < len(word) else b"")
+        return self._asked(word)
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         raw = text.encode("utf-8", "replace")
         if self.ignores_case and b"<|" not in raw:  # the names of special tokens keep their case
             raw = raw.lower()
-        words = raw.split()
-        known = self.known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
-        return b"".join(map(known.__getitem__, words))
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, raw.split()))
 
 
 @lru_cache(maxsize=2)
@@ -69,7 +86,7 @@ class Shard:
 
     def __init__(self, texts: list[np.ndarray], idf: np.ndarray, mean_length: float):
         counted = [np.unique(t, return_counts=True) for t in texts]
-        term = np.concatenate([t for t, _ in counted])
+        term = np.concatenate([t for t, _ in counted]).astype(np.int64)
         count = np.concatenate([c for _, c in counted]).astype(float)
         owner = np.repeat(np.arange(len(texts)), [len(t) for t, _ in counted])
         length = np.array([len(t) for t in texts])[owner] / mean_length
@@ -84,7 +101,7 @@ class Shard:
         terms, counts = np.unique(seed, return_counts=True)
         if len(terms) > QUERY_TERMS:
             terms = terms[np.argpartition(-self.idf[terms] * counts / (counts + SATURATION), QUERY_TERMS)[:QUERY_TERMS]]
-        spans = [slice(self.start[t], self.start[t + 1]) for t in terms]
+        spans = [slice(self.start[t], self.start[t + 1]) for t in terms.tolist()]
         scores = np.bincount(np.concatenate([self.owner[s] for s in spans]), np.concatenate([self.weight[s] for s in spans]), self.size)
         found = np.flatnonzero(scores)
         return found[np.argsort(-scores[found], kind="stable")]
@@ -174,16 +191,16 @@ def _narrow(ids: bytes) -> bytes:
 
 
 def _wide(ids: bytes) -> np.ndarray:
-    return np.frombuffer(ids, f"<u{ids[0]}", offset=1).astype(np.int64)
+    return np.frombuffer(ids, f"<u{ids[0]}", offset=1)
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen, documents, tokens = np.zeros(0, np.int64), 0, 0
     for batch in batches:
         for ids in map(_wide, batch.column(0).to_pylist()):
-            counts = np.bincount(ids) > 0
-            seen = np.pad(seen, (0, max(0, len(counts) - len(seen))))
-            seen[:len(counts)] += counts
+            terms = np.unique(ids)
+            seen = np.pad(seen, (0, max(0, int(terms[-1]) + 1 - len(seen))))
+            seen[terms] += 1
             documents, tokens = documents + 1, tokens + len(ids)
     terms = np.flatnonzero(seen)
     yield pa.RecordBatch.from_arrays([pa.array(np.r_[-2, -1, terms]), pa.array(np.r_[documents, tokens, seen[terms]])], ["term", "n"])
