@@ -30,7 +30,7 @@ GROUPS, BANDS = 6, 5  # groups of texts, and bands of frequency within each
 CLASSES = GROUPS * BANDS + 2  # and one for rare words, one for the end
 RARE_CLASS, END_CLASS = CLASSES - 2, CLASSES - 1
 FEATURES = 1 << 15
-BATCH, RATE, CAUTION, ROUNDS = 8192, 0.5, 4.0, 1
+BATCH, RATE, CAUTION, ROUNDS = 8192, 0.5, 4.0, 2
 COUNTED = 400_000  # distinct words a task counts before it passes them on
 PART = 1 << 16  # numbers in one part of an array that tasks add up
 RARE, END, START = 0, -1, -2  # word ids besides those of frequent words, which start at 1
@@ -130,10 +130,21 @@ def _chances(weights: np.ndarray, start: np.ndarray, hashed: np.ndarray) -> np.n
     scores = start + sum(weights[row] for row in hashed)
     scores -= scores.max(axis=1, keepdims=True)
     np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
+    scores /= (scores @ np.ones(CLASSES, np.float32))[:, None]
     return scores
 
 
+def _summed(features: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ``features``, the sum of the ``rows`` (one a feature) of each, and how many those are."""
+    count = np.bincount(features, minlength=FEATURES)
+    which = np.flatnonzero(count)
+    first = np.empty(FEATURES, np.int64)
+    first[which] = np.arange(len(which)) * CLASSES
+    cells = first[features][:, None] + np.arange(CLASSES)
+    total = np.bincount(cells.ravel(), rows.ravel(), len(which) * CLASSES).reshape(-1, CLASSES)
+    return which, total.astype(np.float32), count[which].astype(np.float32)
+
+
 def _improve(weights: np.ndarray, start: np.ndarray, classes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """Weights after gradient steps over a task's texts, times how often each feature was seen, and these counts."""
     weights, seen = weights.copy(), np.zeros(FEATURES, np.float32)
@@ -143,14 +154,9 @@ def _improve(weights: np.ndarray, start: np.ndarray, classes: np.ndarray, batche
             rows, wanted = hashed[:, at:at + BATCH], target[at:at + BATCH]
             miss = -_chances(weights, start, rows)
             miss[np.arange(len(wanted)), wanted] += 1
-            steps = []
-            for row in rows:
-                order = np.argsort(row, kind="stable")
-                first = np.flatnonzero(np.r_[True, np.diff(row[order]) != 0])
-                count = np.diff(np.r_[first, len(row)]).astype(np.float32)
-                steps.append((row[order[first]], np.add.reduceat(miss[order], first, axis=0) * (RATE / (count + CAUTION))[:, None], count))
-            for which, step, count in steps:
-                weights[which] += step
+            steps = [_summed(row, miss) for row in rows]
+            for which, total, count in steps:
+                weights[which] += total * (RATE / (count + CAUTION))[:, None]
                 seen[which] += count
     return np.r_[(weights * seen[:, None]).ravel(), seen]
 
