@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import secrets
+from collections.abc import Iterator
 from hashlib import blake2b
 from math import isqrt
 
@@ -30,13 +31,21 @@ PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?i:token|secret|password|api[_-]?key)\s*[=:]\s*[\"']?[0-9A-Za-z_-]{16,128}",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
-    "date": r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d(?P<mark>[./])\d\d(?P=mark)\d{4})(?![\w/-])",
+    "date": r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d(?P<mark>[./])\d\d(?P=mark)\d{4})(?:(?=[Tt]\d\d)|(?![\w/-]))",
     "iban": r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{2,4}\))(?:[ .-]?\d{2,4}){2,4}(?!\w)"
              r"|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])",
-    "card": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
 }
 FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+# Card numbers are looked for in what those leave: first as they are printed, whatever numbers stand
+# beside them, then with their digits grouped in any other way.
+CARDS = tuple(re.compile(rf"(?<!\w)(?P<card>{pattern})(?!\w)") for pattern in (
+    r"\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{3}){3}",
+    r"\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,3}",
+    r"\d(?:[ -]?\d){12,18}",
+))
+USUAL_CARD = re.compile(r"[3-6](?:\D?\d){14,15}")  # how nearly all cards begin, and their length
+WORD = re.compile(r"\W*\w+")
 MAYBE = re.compile("[0-9@]")  # every value holds one of these
 
 
@@ -150,18 +159,43 @@ def _secret(text: str, key: bytes) -> str:
 CHANGE = {"email": _email, "secret": _secret, "address": _address, "date": _date, "iban": _iban, "phone": _phone, "card": _card}
 
 
-def pseudonymize(text: str, key: bytes) -> tuple[str, int]:
-    """``text`` with its personal values replaced, and how many were."""
-    n = 0
+def _readings(kind: str, text: str) -> Iterator[tuple[int, int]]:
+    """Where in a match the value may lie: all of it, or less if words or numbers beside it look like a part of it."""
+    yield 0, len(text)
+    if kind == "iban":
+        yield from ((0, m.start()) for m in reversed(list(re.finditer(" ", text))) if m.start() >= 12)
+    elif kind == "card":
+        gaps = [m.start() for m in re.finditer("[ -]", text)]
+        for start, end in ((0, gaps[-1]), (gaps[0] + 1, len(text)), (gaps[0] + 1, gaps[-1])) if gaps else ():
+            if USUAL_CARD.fullmatch(text[start:end]):
+                yield start, end
+
+
+def _cut(text: str, pattern: re.Pattern, key: bytes) -> Iterator[tuple[str, bool]]:
+    """The pieces of ``text``, values of ``pattern`` replaced, each with whether it was."""
+    done = at = 0
+    while found := pattern.search(text, at):
+        kind = next(k for k in CHANGE if found.groupdict().get(k) is not None)
+        for start, end in _readings(kind, found[0]):
+            old = found[0][start:end]
+            new = CHANGE[kind](old, key)
+            if new != old:
+                yield text[done:found.start() + start], False
+                yield new, True
+                done = at = found.start() + end
+                break
+        else:
+            # Another value may begin within what only looked like one.
+            at = found.end() if pattern is CARDS[-1] else WORD.match(text, found.start()).end()
+    yield text[done:], False
 
-    def swap(found: re.Match) -> str:
-        nonlocal n
-        kind = next(k for k in CHANGE if found[k] is not None)
-        new = CHANGE[kind](found[0], key)
-        n += new != found[0]
-        return new
 
-    return (FIND.sub(swap, text), n) if MAYBE.search(text) else (text, 0)
+def pseudonymize(text: str, key: bytes) -> tuple[str, int]:
+    """``text`` with its personal values replaced, and how many were."""
+    pieces = [(text, False)]
+    for pattern in (FIND, *CARDS) if MAYBE.search(text) else ():
+        pieces = [new for piece, changed in pieces for new in ([(piece, True)] if changed else _cut(piece, pattern, key))]
+    return "".join(piece for piece, _ in pieces), sum(changed for _, changed in pieces)
 
 
 def with_pseudonyms(docs: DataFrame, key: bytes, column: str = "text") -> DataFrame:

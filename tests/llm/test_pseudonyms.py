@@ -34,6 +34,19 @@ def test_values_change_within_their_format():
     assert change(change("GB82WEST12345698765432")) != change("GB82WEST12345698765432")
 
 
+def test_neighbours_do_not_hide_a_value():
+    # Personal data made up for the test.
+    card, iban = "4111 1111 1111 1111", "AT611904300234573201"
+    for value, texts in {
+        card: ("{} 12/27", "{} 123", "12 {}", "7 1500 {} 12/27 123", "NR12 {}", "2015-02-31 {}"),
+        "4111111111111111": ("{} 12/27", "12 {}", "1234 {} 5"), "411111 1111 111111": ("{} 12/27", "12 {}"), "3782 822463 10005": ("{} 12/27",),
+        iban: ("{} BIC ", "{} BANK AUSTRIA", "AB12 CDEF GHIJ {}", "{} 1234"), "2024-03-05": ("{}T10:00", "{}T10:00:00Z", "{}t10"),
+    }.items():
+        for text in texts:
+            assert pseudonymize(text.format(value), KEY) == (text.format(change(value)), 1), text.format(value)
+    assert change(f"{card} {card}") == f"{change(card)} {change(card)}"
+
+
 def test_other_text_is_left_alone():
     for text in ("", "version 3.0.1", "4111 1111 1111 1112", "999.1.1.1", "2015-02-31", "in 2014 we sold 1000 2000 3000", "CC BY-NC 4.0.", "time: 10:30"):
         assert pseudonymize(text, KEY) == (text, 0)
