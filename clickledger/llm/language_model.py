@@ -2,10 +2,12 @@
 
 The probability of a word is that of its class given the words before, times
 that of the word within its class.  Classes come from the company words keep and
-from how frequent they are.  A class is predicted by a softmax over hashed
-features: the word before, the two before as a pair, and the words two and three
-places back.  Every task improves the weights on its texts by gradient steps; the
-results are averaged by how often each feature was seen.
+from how frequent they are.  Both are predicted by softmaxes over hashed features:
+the word before, the two before as a pair, and the words two and three places
+back.  The words of a class form a tree: each choice is between its most frequent
+words left and groups of the others, so that few choices lead to a word.  Every
+task improves the weights on its texts by gradient steps; the results are averaged
+by how often each feature was seen.
 
 Words are counted over all training texts.  The most frequent ones are known to
 every task; the others are joined with the full counts.
@@ -16,6 +18,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,9 @@ COMPANY = 64  # most frequent words, by which texts and the words in them are gr
 GROUPS, BANDS = 6, 5  # groups of texts, and bands of frequency within each
 CLASSES = GROUPS * BANDS + 2  # and one for rare words, one for the end
 RARE_CLASS, END_CLASS = CLASSES - 2, CLASSES - 1
-FEATURES = 1 << 15
+SINGLE = CLASSES // 2  # choices within a class that are one word; the others are groups of words
+FEATURE_BITS = 17
+FEATURES = 1 << FEATURE_BITS  # a feature has weights of its own for each choice
 BATCH, RATE, CAUTION, ROUNDS = 8192, 0.5, 4.0, 2
 COUNTED = 400_000  # distinct words a task counts before it passes them on
 PART = 1 << 16  # numbers in one part of an array that tasks add up
@@ -116,17 +121,63 @@ def _group_company(together: np.ndarray) -> np.ndarray:
     return group
 
 
-def _hashed(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashed features of each place: four rows of numbers below ``FEATURES``."""
+class Choices(NamedTuple):
+    """The choices that lead to each word: its class first, then those within the class."""
+
+    first: np.ndarray  # by word id: place of its first choice in the next two
+    count: np.ndarray
+    node: np.ndarray  # which choice it is; 0 is that of the class
+    taken: np.ndarray  # the option that leads to the word
+    start: np.ndarray  # logarithm of every option's share, for each node
+
+    def of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All choices for the words ``ids``: the place of the word, the node and the option taken."""
+        count = self.count[ids]
+        word = np.repeat(np.arange(len(ids)), count)
+        at = np.arange(len(word)) + np.repeat(self.first[ids] - np.cumsum(count) + count, count)
+        return word, self.node[at], self.taken[at]
+
+
+def _choices(classes: np.ndarray, mass: np.ndarray) -> Choices:
+    """Arrange the words of each class, whose ids follow their frequency, in a tree."""
+    size = len(classes)
+    order = np.argsort(classes, kind="stable")
+    sizes = np.bincount(classes, minlength=CLASSES)
+    rank = np.empty(size, np.int64)  # among the words that are still below the same node
+    rank[order] = np.arange(size) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    steps = [(np.arange(size), np.zeros(size, np.int64), classes)]
+    words, above, nodes = np.flatnonzero(sizes[classes] > 1), classes[sizes[classes] > 1], 1
+    while len(words):
+        _, node = np.unique(above, return_inverse=True)
+        node, left = node + nodes, rank[words] - SINGLE
+        taken = np.where(left < 0, left + SINGLE, SINGLE + left % (CLASSES - SINGLE))
+        steps.append((words, node, taken))
+        nodes = int(node.max()) + 1
+        rank[words] = left // (CLASSES - SINGLE)
+        words, above = words[left >= 0], (node * CLASSES + taken)[left >= 0]
+    word, node, taken = (np.concatenate(x) for x in zip(*steps))
+    shares = np.bincount(node * CLASSES + taken, mass[word], nodes * CLASSES).reshape(nodes, CLASSES)
+    start = np.log(np.maximum(shares, 1e-9) / shares.sum(axis=1, keepdims=True)).astype(np.float32)
+    order, count = np.argsort(word, kind="stable"), np.bincount(word, minlength=size)
+    return Choices(np.cumsum(count) - count, count, node[order], taken[order], start)
+
+
+def _contexts(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The words before each place as four rows of numbers, one for each kind of feature."""
     place = np.arange(len(ids)) - np.repeat(np.r_[0, ends[:-1]], np.diff(np.r_[0, ends]))
     back = [np.where(place >= k, np.r_[np.zeros(k, ids.dtype), ids[:-k]][:len(ids)], START).astype(np.uint64) for k in (1, 2, 3)]
     named = [back[0], back[1], back[2], back[0] * np.uint64(0x9E3779B97F4A7C15) ^ back[1]]
-    mixed = [(x * np.uint64(4) + np.uint64(i)) * np.uint64(0xFF51AFD7ED558CCD) for i, x in enumerate(named)]
-    return np.array([(x ^ x >> np.uint64(29)) * np.uint64(0xC4CEB9FE1A85EC53) >> np.uint64(49) for x in mixed], np.uint16)
+    return np.array([(x * np.uint64(4) + np.uint64(i)) * np.uint64(0xFF51AFD7ED558CCD) for i, x in enumerate(named)])
+
+
+def _hashed(contexts: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """Features of choices: four rows of numbers below ``FEATURES``."""
+    x = contexts ^ node.astype(np.uint64) * np.uint64(0x9FB21C651E98DF25)
+    return ((x ^ x >> np.uint64(29)) * np.uint64(0xC4CEB9FE1A85EC53) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
 
 
 def _chances(weights: np.ndarray, start: np.ndarray, hashed: np.ndarray) -> np.ndarray:
-    """Probability of every class at each place."""
+    """Probability of every option of each choice."""
     scores = start + sum(weights[row] for row in hashed)
     scores -= scores.max(axis=1, keepdims=True)
     np.exp(scores, out=scores)
@@ -145,15 +196,16 @@ def _summed(features: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndar
     return which, total.astype(np.float32), count[which].astype(np.float32)
 
 
-def _improve(weights: np.ndarray, start: np.ndarray, classes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+def _improve(weights: np.ndarray, choices: Choices, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """Weights after gradient steps over a task's texts, times how often each feature was seen, and these counts."""
     weights, seen = weights.copy(), np.zeros(FEATURES, np.float32)
     for ids, ends in _texts(batches):
-        hashed, target = _hashed(ids, ends), classes[ids]
+        contexts = _contexts(ids, ends)
         for at in range(0, len(ids), BATCH):
-            rows, wanted = hashed[:, at:at + BATCH], target[at:at + BATCH]
-            miss = -_chances(weights, start, rows)
-            miss[np.arange(len(wanted)), wanted] += 1
+            word, node, taken = choices.of(ids[at:at + BATCH])
+            rows = _hashed(contexts[:, at + word], node)
+            miss = -_chances(weights, choices.start[node], rows)
+            miss[np.arange(len(taken)), taken] += 1
             steps = [_summed(row, miss) for row in rows]
             for which, total, count in steps:
                 weights[which] += total * (RATE / (count + CAUTION))[:, None]
@@ -232,12 +284,10 @@ class LanguageModel:
             band[mine] = np.minimum(below / max(mass[mine].sum(), 1) * BANDS, BANDS - 1)
         self.classes = own * BANDS + band
         self.classes[[0, -1]] = RARE_CLASS, END_CLASS
-        in_class = np.bincount(self.classes, mass, CLASSES)
-        self.within = np.log10(mass / in_class[self.classes])
-        self.start = np.log(np.maximum(in_class, 1e-9) / in_class.sum()).astype(np.float32)
+        self.choices = _choices(self.classes, mass)
         self.weights = np.zeros((FEATURES, CLASSES), np.float32)
         for _ in range(ROUNDS):
-            shared = encoded.sparkSession.sparkContext.broadcast((self.weights, self.start, self.classes))
+            shared = encoded.sparkSession.sparkContext.broadcast((self.weights, self.choices))
             sums = _sum_over_tasks(encoded, lambda batches: _improve(*shared.value, batches))
             if len(sums):
                 seen = sums[FEATURES * CLASSES:]
@@ -245,20 +295,22 @@ class LanguageModel:
 
     def scored(self, encoded: DataFrame, columns: list[str]) -> DataFrame:
         """``n_tokens, n_known, base_score, score`` of every encoded text; rare words are looked up in the full counts."""
-        fixed = encoded.sparkSession.sparkContext.broadcast((self.weights, self.start, self.classes, self.within, np.log10(self.mass / self.whole)))
+        fixed = encoded.sparkSession.sparkContext.broadcast((self.weights, self.choices, np.log10(self.mass / self.whole)))
         known_end = int(self.texts > 0)
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights, start, classes, within, base = fixed.value
+            weights, choices, base = fixed.value
             for batch in batches:
                 sums, rare_share = [], base[RARE]
                 for ids, ends in _texts([batch]):
-                    hashed, p = _hashed(ids, ends), np.empty(len(ids))
+                    contexts, p = _contexts(ids, ends), np.empty(len(ids))
                     for at in range(0, len(ids), BATCH):
-                        chances = _chances(weights, start, hashed[:, at:at + BATCH])
-                        p[at:at + BATCH] = np.log10(chances[np.arange(len(chances)), classes[ids[at:at + BATCH]]] + 1e-30)
+                        part = ids[at:at + BATCH]
+                        word, node, taken = choices.of(part)
+                        chances = _chances(weights, choices.start[node], _hashed(contexts[:, at + word], node))
+                        p[at:at + BATCH] = np.bincount(word, np.log10(chances[np.arange(len(taken)), taken] + 1e-30), len(part))
                     rare, first = ids == RARE, np.r_[0, ends[:-1]]
-                    p += np.where(rare, -rare_share, within[ids])  # a rare word's own share is added below, as part of its base score
+                    p -= np.where(rare, rare_share, 0.0)  # a rare word's own share is added below, as part of its base score
                     known = ~rare & ((ids != END) | bool(known_end))
                     sums = [np.diff(np.r_[0, ends]), *(np.add.reduceat(x, first) for x in (known.astype(np.int64), np.where(rare, 0.0, base[ids]), p))]
                 kept = batch.drop_columns(["ids"])

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from zlib import crc32
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from clickledger.llm import language_model
@@ -46,3 +47,28 @@ def test_the_model_predicts_unseen_documents_better(spark, small_dir):
     tokens, base, score = score_documents(docs).where("held_out").agg(F.sum("n_tokens"), F.sum("base_score"), F.sum("score")).first()
     print("log10 per token", base / tokens, score / tokens)
     assert score / tokens > base / tokens + 0.1
+
+
+def test_choices_lead_to_one_word_each():
+    classes = np.r_[language_model.RARE_CLASS, np.arange(3000) % 7 % 3, language_model.END_CLASS]
+    mass = np.r_[5.0, 9000.0 / np.arange(1, 3001), 40.0]
+    choices = language_model._choices(classes, mass)
+    word, node, taken = choices.of(np.arange(len(classes)))
+    paths = {tuple(zip(node[word == w], taken[word == w])) for w in range(len(classes))}
+    assert len(paths) == len(classes)
+    # Without context, the choices multiply to the word's share of all.
+    share = np.exp(np.bincount(word, choices.start[node, taken]))
+    assert np.allclose(share, mass / mass.sum(), rtol=1e-3)
+
+
+def test_context_tells_words_of_a_class_apart(spark):
+    rng = random.Random(5)
+    held = [i for i in range(4000) if crc32(str(i).encode()) % 5 == 1]
+    pairs = {i: [rng.randrange(60) for _ in range(20)] for i in range(4000)}
+    right, wrong = held[0], held[1]
+    pairs[wrong] = pairs[right]
+    rows = [(i, " ".join(f"x{k} y{(k + 7 * (i == wrong)) % 60}" for k in ks), 0) for i, ks in pairs.items()]
+    got = {r.doc_id: r for r in score_documents(spark.createDataFrame(rows, SCHEMA)).where(F.col("doc_id").isin(right, wrong)).collect()}
+    # The second word of each of the 20 pairs follows from the first.
+    assert got[right].score > got[wrong].score + 20
+    assert got[right].score > got[right].base_score + 15
