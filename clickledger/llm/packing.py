@@ -1,6 +1,8 @@
 """Training sequences of related documents, filled by lexical retrieval.
 
-Documents are tokenized once.  Each task packs shards of them: an inverted index
+Documents are tokenized once.  All of them are then sorted by terms drawn
+from them by weight, so that related ones come to lie together wherever they were before.  Each
+task packs shards of the sorted documents: an inverted index
 over a shard's tokens, with BM25 weights whose frequencies come from all
 documents, finds for a seed document the unused ones nearest to it, and these
 fill the rest of the seed's window in that order.
@@ -25,7 +27,7 @@ from clickledger.llm.common import read, staged
 VOCABULARY = "word_bpe_49k.json"
 WINDOW, END = 2048, 1
 SHARD_TOKENS, SHARD_DOCUMENTS = 1_500_000, 1024  # size of an index; a longer document is a shard of its own
-QUERY_TERMS = 24  # terms of the seed with the most weight that look for neighbours
+PLACE_TERMS = 8  # terms drawn from a document that decide its place among all
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75  # the usual BM25 parameters
 REMEMBERED = 500_000  # words a task remembers before it starts afresh
 SIGNS = ".,;:!?)%"  # signs that often follow a word
@@ -94,14 +96,10 @@ class Shard:
         order = np.argsort(term, kind="stable")
         self.owner, self.weight, self.size = owner[order], weight[order], len(texts)
         self.start = np.r_[0, np.cumsum(np.bincount(term, minlength=len(idf)))]
-        self.idf = idf
 
     def neighbours(self, seed: np.ndarray) -> np.ndarray:
-        """Documents of the shard that share a weighty term with ``seed``, nearest first."""
-        terms, counts = np.unique(seed, return_counts=True)
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-self.idf[terms] * counts / (counts + SATURATION), QUERY_TERMS)[:QUERY_TERMS]]
-        spans = [slice(self.start[t], self.start[t + 1]) for t in terms.tolist()]
+        """Documents of the shard that share a term with ``seed``, nearest first."""
+        spans = [slice(self.start[t], self.start[t + 1]) for t in np.unique(seed).tolist()]
         scores = np.bincount(np.concatenate([self.owner[s] for s in spans]), np.concatenate([self.weight[s] for s in spans]), self.size)
         found = np.flatnonzero(scores)
         return found[np.argsort(-scores[found], kind="stable")]
@@ -206,6 +204,16 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_arrays([pa.array(np.r_[-2, -1, terms]), pa.array(np.r_[documents, tokens, seen[terms]])], ["term", "n"])
 
 
+def _place(text: np.ndarray, draw: np.ndarray) -> bytes:
+    """Sorts a document among all: terms drawn from all of its own, weighty ones more often.
+
+    ``draw`` has one number a term for all documents, so two of them draw the same
+    term first as often as the weight of their terms is shared.
+    """
+    terms = np.unique(text)
+    return terms[np.argsort(draw[terms], kind="stable")[:PLACE_TERMS]].astype(">u4").tobytes()
+
+
 def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW, end: int = END) -> DataFrame:
     """Pack all of ``docs`` (``doc_id, text``) into sequences of ``window`` tokens.
 
@@ -224,8 +232,16 @@ def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW, end: int = END)
     having = np.zeros(max(counts, default=0) + 1)
     having[list(counts)] = list(counts.values())
     idf = docs.sparkSession.sparkContext.broadcast(np.log1p((documents - having + 0.5) / (having + 0.5)))
+    # Terms that no other document has come last.
+    lots = np.random.default_rng(0).exponential(size=len(having)) / np.maximum(idf.value, 1e-9) ** 2
+    draw = docs.sparkSession.sparkContext.broadcast(np.where(having > 1, lots, np.inf))
     mean_length = total / max(1, documents)
 
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = [_place(_wide(ids), draw.value) for ids in batch.column("ids").to_pylist()]
+            yield batch.append_column("place", pa.array(places, pa.binary()))
+
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(window, idf.value, mean_length, TaskContext.get().partitionId() << 40)
         doc_ids, texts, size = [], [], 0
@@ -244,7 +260,11 @@ def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW, end: int = END)
         if packer.rows:
             yield _pieces(packer.rows, batch.schema.field("doc_id").type)
 
-    return tokens.mapInArrow(fill, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, ids binary, doc_tokens long, sequence_id long, offset long")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    # The row number lets many documents with the same terms spread over several tasks.
+    placed = tokens.withColumn("row", F.monotonically_increasing_id()).mapInArrow(place, f"doc_id {id_type}, ids binary, row long, place binary")
+    related = placed.repartitionByRange("place", "row").sortWithinPartitions("place", "row").select("doc_id", "ids")
+    return related.mapInArrow(fill, f"doc_id {id_type}, start long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
 def _pieces(rows: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:

@@ -8,7 +8,7 @@ from zlib import crc32
 import numpy as np
 from tokenizers import Tokenizer
 
-from clickledger.llm.packing import Packer, WordIds, default_vocabulary, pack, packed_pieces
+from clickledger.llm.packing import Packer, Shard, WordIds, default_vocabulary, pack, packed_pieces
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -57,3 +57,24 @@ def test_related_texts_share_a_window():
     for doc, _, _, _, sequence, _ in packer.finished():
         together[sequence].add(doc // 4)
     assert len(together) == 8 and all(len(t) == 1 for t in together.values())
+
+
+def test_related_texts_meet_from_anywhere_in_the_input(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(7))
+    topics = [[word() for _ in range(12)] for _ in range(250)]
+    texts = [" ".join(rng.sample(topic, 12) + [word()]) for _ in range(12) for topic in topics]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string").coalesce(1)
+    sequences = defaultdict(set)
+    for r in pack(docs, PATH, window=512).select("doc_id", "sequence_id").collect():
+        sequences[r.sequence_id].add(r.doc_id)
+    # A window holds about as many documents as a topic has; a thousand that follow each other hold four of it.
+    related = [sum(a != b and a % 250 == b % 250 for b in docs) for docs in sequences.values() for a in docs]
+    print("related documents in a window", sum(related) / len(related))
+    assert sum(related) / len(related) > 5
+
+
+def test_every_shared_term_finds_a_neighbour():
+    seed, other = np.arange(40), np.array([39, 50, 51])
+    idf = np.r_[np.full(39, 5.0), 0.5, np.ones(20)]
+    assert Shard([seed, other, np.array([55])], idf, 20.0).neighbours(seed).tolist() == [0, 1]
