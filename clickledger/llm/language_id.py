@@ -14,7 +14,7 @@ from html import unescape
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.llm.common import read, staged
@@ -23,7 +23,7 @@ BUCKETS = 1 << 14  # hashed letter sequences a language model tells apart
 SPAN = 3  # bytes in a letter sequence
 TEMPER = 0.05  # weight of one sequence: neighbours overlap, so they are not independent evidence
 PRIOR_PAGES = 5.0  # pages of a host that outweigh what is known of its suffix
-MAX_LANGUAGES = 256  # more declared values than languages exist is noise; the rarest are left out
+BLOCK = 256  # languages whose letter sequences a task holds at once
 
 # Parts of a page that are not its text.
 ASIDE = re.compile(r"(?is)<!--.*?-->|<(script|style|nav|aside|footer|header|template|noscript)\b.*?</\1\s*>")
@@ -49,7 +49,7 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             totals[lang] = totals.get(lang, 0) + sequence_counts(text)
-        if len(totals) >= MAX_LANGUAGES:
+        if len(totals) >= BLOCK:
             yield _sparse(totals)
             totals = {}
     yield _sparse(totals)
@@ -64,20 +64,39 @@ def _sparse(totals: dict[str, np.ndarray]) -> pa.RecordBatch:
     ], ["lang", "bucket", "n"])
 
 
-def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
+def train(labelled: DataFrame) -> tuple[list[str], DataFrame]:
     """Learn letter sequences per language from all rows of ``lang, text``.
 
-    Returns the languages and, for each bucket, the log-probabilities.  The
-    driver receives at most ``BUCKETS`` numbers per language.
+    Returns all languages, those with most text first, and how often each has
+    the sequences of each bucket (``lang, bucket, n``).
     """
     named = labelled.select(F.lower(F.trim("lang")).alias("lang"), "text").where("lang != '' AND text IS NOT NULL")
     counts = named.mapInArrow(_count_by_language, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     counts = staged(counts, "language-counts")
-    largest = [r.lang for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()]
-    table = np.full((BUCKETS, len(largest)), 0.5)
-    got = counts.where(F.col("lang").isin(largest)).toPandas()
-    table[got["bucket"], got["lang"].map({x: i for i, x in enumerate(largest)})] += got["n"]
-    return largest, np.log(table / table.sum(axis=0))
+    return [r.lang for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang").collect()], counts
+
+
+def _sequence_chances(counts: DataFrame, languages: list[str]) -> np.ndarray:
+    """Log-probability of each bucket in each of ``languages``, at most ``BLOCK`` of them."""
+    table = np.full((BUCKETS, len(languages)), 0.5)
+    got = counts.where(F.col("lang").isin(languages)).toPandas()
+    table[got["bucket"], got["lang"].map({x: i for i, x in enumerate(languages)})] += got["n"]
+    return np.log(table / table.sum(axis=0)).astype(np.float32)
+
+
+def _scored(pages: DataFrame, chances: np.ndarray, last: bool) -> DataFrame:
+    """Add the scores of a block of languages to ``text_p``; with the last block they become probabilities."""
+    shared = pages.sparkSession.sparkContext.broadcast(chances)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [np.r_[before, TEMPER * (sequence_counts(page_text(html)) @ shared.value)]
+                      for html, before in zip(batch.column("html").to_pylist(), batch.column("text_p").to_pylist())]
+            kept = batch.drop_columns(["html", "text_p"] if last else ["text_p"])
+            yield kept.append_column("text_p", pa.array([_softmax(s) if last else s for s in scores], pa.list_(pa.float64())))
+
+    shape = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pages.schema if f.name not in ("text_p", "html"))
+    return staged(pages.mapInArrow(add, f"{shape}{'' if last else ', html string'}, text_p array<double>"), "page-evidence")
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -96,62 +115,62 @@ def identify(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     host, and a page with no address by its text.  With no labelled rows the
     language is null.  Ties go to the language with more labelled text.
     """
-    languages, table = train(labelled)
+    languages, counts = train(labelled)
     if not languages:
         return pages.select("page_id", *(F.lit(None).cast(t).alias(c) for c, t in (
             ("lang", "string"), ("probability", "double"), ("text_lang", "string"), ("declared", "string"), ("host", "string"))))
-    shared = pages.sparkSession.sparkContext.broadcast(table.astype(np.float32))
-
-    def likelihoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [TEMPER * (sequence_counts(page_text(html)) @ shared.value) for html in batch.column("html").to_pylist()]
-            kept = batch.drop_columns(["html"])
-            yield kept.append_column("text_p", pa.array([_softmax(s).tolist() for s in scores], pa.list_(pa.float64())))
 
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     declared = F.lower(F.regexp_extract("html", r"""(?i)<html\b[^>]*\slang\s*=\s*["']?([a-z]{2,3})\b""", 1))
     evidence = pages.select(
         "page_id", F.nullif(declared, F.lit("")).alias("declared"), F.nullif(host, F.lit("")).alias("host"), "html",
     ).withColumn("suffix", F.regexp_extract("host", r"\.([a-z]+)$", 1))
-    seen = staged(
-        evidence.select("page_id", "declared", "host", "suffix", "html").mapInArrow(
-            likelihoods, _schema(evidence)), "page-evidence")
-    every = range(len(languages))
-    p = [F.col("text_p")[i] for i in every]
-    def totals(rows: DataFrame, keys: list[str], parts: list[Column]) -> DataFrame:
-        return rows.where(F.col(keys[0]).isNotNull()).groupBy(*keys).agg(*(F.sum(x).alias(f"{keys[0]}_{i}") for i, x in enumerate(parts)))
-
-    overall = seen.agg(*(F.sum(x) for x in p)).first()
-    all_pages = sum(x or 0.0 for x in overall) or 1.0
-    share = [((x or 0.0) + 1) / (all_pages + len(languages)) for x in overall]
-    hosts = totals(seen, ["host", "suffix"], p)
-    hosts = hosts.join(totals(hosts, ["suffix"], [F.col(f"host_{i}") for i in every]), "suffix")
-    # At most 26^2 + 26^3 declared values of two or three letters exist.
-    declared_totals = F.broadcast(totals(seen, ["declared"], p))
+    seen = evidence.select("page_id", "declared", "host", "suffix", "html", F.array().cast("array<double>").alias("text_p"))
+    for at in range(0, len(languages), BLOCK):
+        seen = _scored(seen, _sequence_chances(counts, languages[at:at + BLOCK]), at + BLOCK >= len(languages))
+
+    overall = {r.pos: r.p for r in seen.select(F.posexplode("text_p").alias("pos", "p")).groupBy("pos").agg(F.sum("p").alias("p")).collect()}
+    share = np.array([overall.get(i, 0.0) for i in range(len(languages))])
+    share = (share + 1) / ((share.sum() or 1.0) + len(languages))
+    hosts = _totals(seen, ["host", "suffix"], "text_p")
+    hosts = hosts.join(_totals(hosts, ["suffix"], "host_p"), "suffix").drop("suffix")
+    declared_totals = _totals(seen, ["declared"], "text_p")
+    if len(languages) <= BLOCK:  # at most 26^2 + 26^3 declared values of two or three letters exist
+        declared_totals = F.broadcast(declared_totals)
     joined = seen.drop("suffix").join(hosts, "host", "left").join(declared_totals, "declared", "left")
 
-    def others(key: str, i: int) -> Column:
-        """Pages of language i that share this page's value, without the page itself."""
-        return F.greatest(F.coalesce(F.col(f"{key}_{i}") - p[i], F.lit(0.0)), F.lit(0.0))
+    def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = np.array(languages, object)
+        for batch in batches:
+            p = _matrix(batch.column("text_p"), len(share))
+
+            def smoothed(key: str, base: np.ndarray) -> np.ndarray:
+                """Share of each language among other pages with this page's value, without the page itself."""
+                others = np.maximum(_matrix(batch.column(f"{key}_p"), len(share)) - p, 0)
+                return (others + PRIOR_PAGES * base) / (others.sum(axis=1, keepdims=True) + PRIOR_PAGES)
+
+            fused = p * smoothed("host", smoothed("suffix", share)) * smoothed("declared", share) / share
+            yield pa.RecordBatch.from_arrays([
+                batch.column("page_id"), pa.array(names[fused.argmax(axis=1)], pa.string()), pa.array(fused.max(axis=1) / fused.sum(axis=1)),
+                pa.array(names[p.argmax(axis=1)], pa.string()), batch.column("declared"), batch.column("host"),
+            ], ["page_id", "lang", "probability", "text_lang", "declared", "host"])
+
+    id_type = pages.schema["page_id"].dataType.simpleString()
+    return joined.mapInArrow(fuse, f"page_id {id_type}, lang string, probability double, text_lang string, declared string, host string")
 
-    def smoothed(key: str, i: int, base: Column) -> Column:
-        return (others(key, i) + PRIOR_PAGES * base) / (sum((others(key, j) for j in every), F.lit(0.0)) + PRIOR_PAGES)
 
-    by_suffix = joined.withColumn("by_suffix", F.array(*(smoothed("suffix", i, F.lit(share[i])) for i in every)))
-    prior = by_suffix.withColumn("prior", F.array(*(smoothed("host", i, F.col("by_suffix")[i]) for i in every)))
-    markup = [smoothed("declared", i, F.lit(share[i])) / F.lit(share[i]) for i in every]
-    fused = prior.withColumn("fused", F.array(*(p[i] * F.col("prior")[i] * markup[i] for i in every)))
-    names = F.array(*map(F.lit, languages))
-    best = F.array_position("fused", F.array_max("fused")).cast("int") - 1
-    return fused.select(
-        "page_id", names[best].alias("lang"),
-        (F.array_max("fused") / F.aggregate("fused", F.lit(0.0), lambda a, x: a + x)).alias("probability"),
-        names[F.array_position("text_p", F.array_max("text_p")).cast("int") - 1].alias("text_lang"), "declared", "host",
-    )
+def _totals(rows: DataFrame, keys: list[str], values: str) -> DataFrame:
+    """Sum the arrays ``values`` place by place for each value of ``keys``, as ``<first key>_p``."""
+    parts = rows.where(F.col(keys[0]).isNotNull()).select(*keys, F.posexplode(values).alias("pos", "p")).groupBy(*keys, "pos").agg(F.sum("p").alias("p"))
+    whole = parts.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("pos", "p"))).alias("parts"))
+    return whole.select(*keys, F.col("parts.p").alias(f"{keys[0]}_p"))
 
 
-def _schema(evidence: DataFrame) -> str:
-    return f"page_id {evidence.schema['page_id'].dataType.simpleString()}, declared string, host string, suffix string, text_p array<double>"
+def _matrix(lists: pa.Array, width: int) -> np.ndarray:
+    """Lists of ``width`` numbers as rows; a null one gives zeros."""
+    rows = np.zeros((len(lists), width))
+    rows[np.asarray(lists.is_valid())] = np.asarray(lists.flatten()).reshape(-1, width)
+    return rows
 
 
 def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Languages of pages built for the test, and of the test tables' pages."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from clickledger.llm.language_id import identify, page_languages, page_text
@@ -33,3 +35,12 @@ def test_pages_of_the_tables(spark, small_dir):
     got = page_languages(spark, small_dir)
     right = got.agg(F.avg((F.col("lang") == F.col("declared")).cast("int")), F.avg((F.col("text_lang") == F.col("declared")).cast("int"))).first()
     assert right[0] >= right[1] - 0.01 and right[0] > 0.95
+
+
+def test_every_language_is_learned(spark):
+    rng = random.Random(2)
+    words = [["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(30)] for _ in range(300)]
+    labelled = spark.createDataFrame([(f"x{i}", " ".join(w * (3 if i < 270 else 2))) for i, w in enumerate(words)], "lang string, text string")
+    pages = [(i, None, f"<p>{' '.join(words[i] * 3)}", 0) for i in (0, 150, 280, 299)]
+    got = identify(spark.createDataFrame(pages, PAGES), labelled).collect()
+    assert {r.page_id: (r.lang, r.text_lang) for r in got} == {i: (f"x{i}", f"x{i}") for i in (0, 150, 280, 299)}
