@@ -26,6 +26,7 @@ BLOCK = 1 << 15  # shingles counted at once
 FANOUT = 8  # entries below a node of the index
 CROWDED = 4096  # fingerprints in a part beyond which it is divided again
 DEPTH = 6  # divisions after which at most 17 bits are free: 131,072 fingerprints
+ROW = "_simhash_row"  # numbers the rows of a table
 STEP = 1 << 20  # pairs of a fingerprint and a node looked at together
 
 
@@ -217,14 +218,17 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id, with all its columns.
+    """One row of each group of near duplicates, the one with the smallest id, with all its columns.
 
-    Rows that repeat an id are the same document: one of them stays.
+    Every row counts by itself: different texts that share an id all stay, and of
+    rows with the same id or none, near duplicates are dropped like any others.  A
+    row without an id stays only if no row of its group has one.
     """
-    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    # Written once, so that a row keeps its number.
+    rows = staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    keys = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(ROW).alias("row")).alias("doc_id"), "text")
+    others = near_duplicates(keys).where("doc_id.row != component_id.row").select(F.col("doc_id.row").alias(ROW))
+    return rows.join(others, ROW, "left_anti").select(*docs.columns)
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

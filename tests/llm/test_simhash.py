@@ -78,3 +78,10 @@ def test_groups_of_documents(spark):
     kept = keep_first(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(smallest.values())
     assert keep_first(docs.limit(0)).count() == 0
+
+
+def test_rows_count_by_themselves_whatever_their_ids(spark):
+    texts = [" ".join(f"{letter}{i}" for i in range(60)) for letter in "abcd"]
+    rows = [(1, texts[0], 0), (1, texts[1], 1), (2, texts[1], 2), (2, texts[2], 3), (None, texts[2], 4), (None, texts[3], 5), (None, texts[3], 5)]
+    kept = keep_first(spark.createDataFrame(rows, "doc_id long, text string, n int"))
+    assert sorted(r.n for r in kept.collect()) == [0, 1, 3, 5]
