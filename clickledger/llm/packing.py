@@ -78,7 +78,7 @@ class WordIds:
 
 
 @lru_cache(maxsize=2)
-def _loaded(contents: str) -> WordIds:
+def loaded_words(contents: str) -> WordIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each core has a task of its own
     return WordIds(contents)
 
@@ -174,7 +174,7 @@ def tokenized(docs: DataFrame, vocabulary: str, end: int = END) -> DataFrame:
         contents = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, last = _loaded(contents.value), np.array([end], "<u4").tobytes()
+        words, last = loaded_words(contents.value), np.array([end], "<u4").tobytes()
         for batch in batches:
             ids = [_narrow(words.encode(t or "") + last) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
