@@ -17,6 +17,7 @@ import datetime as _dt
 import json
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,24 +29,57 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
-class Warehouse:
-    """Stored facts, marts and the refresh log below one root folder."""
+class Commits:
+    """Numbered markers below a folder; the highest one holds the current state."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._columns: dict[tuple[str, str], list[str]] = {}
 
-    # -- file-system plumbing -------------------------------------------------
-    def _fs_path(self, path: str):
+    def fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs, p
 
-    @property
-    def _commit_dir(self) -> str:
-        return f"{self.root}/_commits"
+    def latest(self) -> tuple[int, dict]:
+        """The newest marker's number and the state it holds."""
+        fs, p = self.fs_path(f"{self.root}/_commits")
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        if not names:
+            return 0, {}
+        stream = fs.open(self.fs_path(f"{self.root}/_commits/{max(names)}")[1])
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return int(max(names)), json.loads(text)
+
+    def publish(self, change: Callable[[dict], dict]) -> None:
+        """Make ``change(state)`` the current state.
+
+        If another writer publishes first, the change is made to what it left.
+        """
+        fs, draft = self.fs_path(f"{self.root}/_drafts/{uuid.uuid4().hex}")
+        while True:
+            number, state = self.latest()
+            out = fs.create(draft, True)
+            out.write(bytearray(json.dumps(change(state)).encode("utf-8")))
+            out.close()
+            _, marker = self.fs_path(f"{self.root}/_commits/{number + 1:012d}")
+            fs.mkdirs(marker.getParent())
+            if not fs.exists(marker) and fs.rename(draft, marker):
+                return
+
+
+class Warehouse:
+    """Stored facts, marts and the refresh log below one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.commits = Commits(spark, root)
+        self._columns: dict[tuple[str, str], list[str]] = {}
 
     # -- tables ---------------------------------------------------------------
     def stage(self, df: DataFrame, name: str, partition_by: str | None = None) -> str:
@@ -74,36 +108,14 @@ class Warehouse:
         If another writer commits first, its tables are kept and the next number is tried.
         """
         changed = {name: [v, self._columns.get((name, v), [])] for name, v in versions.items()}
-        fs, draft = self._fs_path(f"{self.root}/_drafts/{uuid.uuid4().hex}")
-        while True:
-            number, tables = self._state()
-            out = fs.create(draft, True)
-            out.write(bytearray(json.dumps(tables | changed).encode("utf-8")))
-            out.close()
-            _, marker = self._fs_path(f"{self._commit_dir}/{number + 1:012d}")
-            fs.mkdirs(marker.getParent())
-            if not fs.exists(marker) and fs.rename(draft, marker):
-                return
+        self.commits.publish(lambda tables: tables | changed)
 
     def replace(self, df: DataFrame, name: str, partition_by: str | None = None) -> None:
         """Write ``df`` in place of the stored table ``name``."""
         self.commit({name: self.stage(df, name, partition_by)})
 
-    def _state(self) -> tuple[int, dict[str, list]]:
-        """The newest marker's number, and each table's version and columns by it."""
-        fs, p = self._fs_path(self._commit_dir)
-        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-        if not names:
-            return 0, {}
-        stream = fs.open(self._fs_path(f"{self._commit_dir}/{max(names)}")[1])
-        try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return int(max(names)), json.loads(text)
-
     def current_version(self, name: str) -> str | None:
-        return self._state()[1].get(name, [None])[0]
+        return self.commits.latest()[1].get(name, [None])[0]
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
@@ -113,7 +125,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The current version of a stored table, columns in their written order."""
-        version, cols = self._state()[1].get(name, (None, []))
+        version, cols = self.commits.latest()[1].get(name, (None, []))
         if version is None:
             raise FileNotFoundError(f"no stored table {name!r} under {self.root}")
         df = self.spark.read.parquet(self.path_of(name, version))
@@ -138,7 +150,7 @@ class Warehouse:
         )
 
     def read_log(self) -> DataFrame:
-        fs, p = self._fs_path(self.log_path)
+        fs, p = self.commits.fs_path(self.log_path)
         if not fs.exists(p):
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)

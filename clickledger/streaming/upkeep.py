@@ -3,20 +3,20 @@
 Each job reads a feed folder as a Structured Streaming source with an
 explicit schema and does its work in ``foreachBatch``:
 
-1. **Land** the batch's rows with the fact partition they affect (month,
-   hash bucket of the order or session id), in folders per month and
+1. **Land** the batch's rows with the place in the fact they affect (month,
+   hash slot of the order or session id), in folders per month and
    ``batch_id``.  Landing only appends; readers drop exact copies, so a
    replayed batch changes nothing.
-2. **Rebuild** every touched (month, bucket) partition of the fact from
-   immutable inputs only: the landed rows, the static tables and, where the
+2. **Rebuild** every touched bucket of the fact (see
+   :mod:`clickledger.streaming.buckets`) from immutable inputs only: the landed rows, the static tables and, where the
    job starts from a seeded fact, the seed.  The stored fact is never read
    to compute itself, so a batch that failed half way is repaired by its
    replay.
-3. **Overwrite** just those partitions (dynamic partition overwrite).
+3. **Replace** just those buckets, all at once.
 
 The stream's checkpoint records which files formed which batch, so a stop
 and a restart resume where they left off.  Partition pruning keeps step 2
-proportional to the touched partitions rather than to the history.  Items
+proportional to the touched buckets rather than to the history.  Items
 whose order is missing are kept as a pending snapshot per batch and retried
 by every later batch.
 
@@ -39,10 +39,11 @@ from clickledger.plans.sales import SALES_COLUMNS, apply_refunds, build_sales_pe
 from clickledger.plans.traffic import ACTIVITY_COLUMNS, build_website_activity
 from clickledger.sources.store import LOG_SCHEMA, now_wallclock
 from clickledger.sources.tables import SCHEMAS
+from clickledger.streaming.buckets import BUCKET, MONTH, SLOTS, BucketStore, bucket_of
 
-MONTH, BUCKET, BATCH = "_month", "_bucket", "batch_id"
+BATCH = "batch_id"
 ORDER_TS, ORDER_SESSION = "_order_ts", "_order_session"
-DEFAULT_BUCKETS = 4
+DEFAULT_BUCKETS = SLOTS
 
 SALES_MESSAGE = "Trigger was executed. New order id was inserted into the sales_performance table: "
 ACTIVITY_MESSAGE = "Trigger was executed. New order id was inserted into the website_activity table: "
@@ -52,10 +53,6 @@ Parts = DataFrame  # distinct (month, bucket) pairs
 
 # -- plumbing ------------------------------------------------------------------
 
-def bucket_of(c: Column, n: int) -> Column:
-    return F.pmod(F.xxhash64(c), F.lit(n)).cast("int")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -89,19 +86,9 @@ def latest_attempt(spark: SparkSession, path: str) -> str | None:
     return f"{path}/{max(done)}" if done else None
 
 
-def overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; leave the others.
-
-    Rows are first rebalanced on the partition columns, so each output
-    partition is written by few tasks (adaptive execution splits one that is
-    too large) instead of a file per task and partition.
-    """
-    (
-        df.hint("rebalance", *cols).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .parquet(path)
-    )
+def overwrite_partitions(df: DataFrame, store: BucketStore, parts: Parts) -> None:
+    """Replace all that the buckets of ``parts`` hold by ``df``; leave the others."""
+    store.replace(df, parts)
 
 
 def touched_partitions(df: DataFrame) -> Parts:
@@ -120,9 +107,9 @@ def in_partitions(df: DataFrame, parts: Parts) -> DataFrame:
 
 
 def keep_buckets(spark: SparkSession, root: str, buckets: int) -> None:
-    """Record the number of buckets at a job's first start and refuse another one later.
+    """Record the number of hash slots at a job's first start and refuse another one later.
 
-    Rows already placed would be looked for in the wrong bucket.
+    Rows already placed would be looked for in the wrong slot.
     """
     found = [n for n in list_dirs(spark, root) if n.startswith("buckets=")]
     if not found:
@@ -145,11 +132,9 @@ def with_place(schema: T.StructType, batch: bool = False) -> T.StructType:
 
 def read_parts(spark: SparkSession, path: str, schema: T.StructType, parts: Parts,
                batch: bool = False) -> DataFrame:
-    """Rows of the given (month, bucket) pairs of a partitioned folder.
+    """Rows of the given (month, slot) pairs of a partitioned folder.
 
-    Months are folder partitions and are pruned by the listing; within a
-    month, files are sorted by bucket, so Parquet statistics skip the
-    row groups of other buckets.
+    Months are folder partitions and are pruned by the listing.
     """
     df = spark.read.schema(with_place(schema, batch)).option("basePath", path).parquet(path)
     df = in_partitions(df, parts).select(*df.columns)
@@ -190,14 +175,12 @@ def activity_schema(spark: SparkSession) -> T.StructType:
 
 def read_sales_fact(spark: SparkSession, path: str) -> DataFrame:
     """A stored sales fact, in the fact's column order."""
-    df = spark.read.schema(with_place(sales_schema(spark))).option("basePath", path).parquet(path)
-    return df.select(*SALES_COLUMNS)
+    return BucketStore(spark, path).read(sales_schema(spark)).select(*SALES_COLUMNS)
 
 
 def read_activity_fact(spark: SparkSession, path: str) -> DataFrame:
     """A stored session fact, in the fact's column order."""
-    df = spark.read.schema(with_place(activity_schema(spark))).option("basePath", path).parquet(path)
-    return df.select(*ACTIVITY_COLUMNS)
+    return BucketStore(spark, path).read(activity_schema(spark)).select(*ACTIVITY_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -233,18 +216,17 @@ class Layout:
 
 
 def write_seed(df: DataFrame, path: str) -> str:
-    """Write a seed, partitioned like the fact, into a fresh attempt folder."""
+    """Write a seed by month into a fresh attempt folder."""
     target = f"{path}/{new_attempt()}"
-    df.hint("rebalance", MONTH, BUCKET).write.mode("errorifexists").partitionBy(MONTH, BUCKET).parquet(
-        target
-    )
+    df.hint("rebalance", MONTH).sortWithinPartitions(BUCKET).write.mode("errorifexists").partitionBy(MONTH).parquet(target)
     return target
 
 
-def finish_seed(spark: SparkSession, layout: Layout, base: DataFrame, schema: T.StructType, target: str) -> None:
+def finish_seed(spark: SparkSession, layout: Layout, base: DataFrame, schema: T.StructType, target: BucketStore) -> None:
     """Write the seed unless an interrupted start already did, then the fact, then the marker for both."""
     path = latest_attempt(spark, layout.base) or write_seed(base, layout.base)
-    overwrite_partitions(spark.read.schema(schema).parquet(path), target, [MONTH, BUCKET])
+    seed = spark.read.schema(schema).parquet(path)
+    overwrite_partitions(seed, target, target.cover(touched_partitions(seed)))
     make_dir(spark, layout.seeded)
 
 
@@ -339,11 +321,12 @@ class SalesFromItems:
         self.landing = landing
         self.products = products
         self.refunds = refunds
-        self.target = target
+        self.target = BucketStore(landing.spark, target, landing.buckets)
 
     def rebuild(self, parts: Parts) -> None:
         if parts.isEmpty():
             return
+        parts = self.target.cover(parts)
         items = self.landing.read(parts)
         orders = items.select("order_id", F.col(ORDER_TS).alias("created_at")).distinct()
         refunds = self.refunds.join(items.select("order_item_id"), "order_item_id", "left_semi")
@@ -353,7 +336,7 @@ class SalesFromItems:
         fact = fact.withColumn(MONTH, F.col("order_created_at_mth_end_dt")).withColumn(
             BUCKET, bucket_of(F.col("order_id"), self.landing.buckets)
         )
-        overwrite_partitions(fact, self.target, [MONTH, BUCKET])
+        overwrite_partitions(fact, self.target, parts)
 
 
 class ActivityFromItems:
@@ -372,7 +355,7 @@ class ActivityFromItems:
         self.sessions = sessions
         self.pageviews = pageviews
         self.layout = layout
-        self.target = target
+        self.target = BucketStore(spark, target, buckets)
         self.buckets = buckets
 
     def _place(self, df: DataFrame) -> DataFrame:
@@ -401,6 +384,7 @@ class ActivityFromItems:
         parts = touched_partitions(placed)
         if parts.isEmpty():
             return
+        parts = self.target.cover(parts)
         base = read_parts(
             self.spark, latest_attempt(self.spark, self.layout.base), activity_schema(self.spark), parts
         )
@@ -415,7 +399,7 @@ class ActivityFromItems:
         rows = base.join(live, "website_session_id", "left").withColumn(
             "order_id", F.col("_order_id")
         ).withColumn("is_order_created", F.col("order_id").isNotNull().cast("int"))
-        overwrite_partitions(rows.select(*ACTIVITY_COLUMNS, MONTH, BUCKET), self.target, [MONTH, BUCKET])
+        overwrite_partitions(rows.select(*ACTIVITY_COLUMNS, MONTH, BUCKET), self.target, parts)
 
 
 class SalesFromRefunds:
@@ -428,7 +412,7 @@ class SalesFromRefunds:
         self.orders = orders
         self.products = products
         self.layout = layout
-        self.target = target
+        self.target = BucketStore(spark, target, buckets)
         self.buckets = buckets
 
     def seed(self) -> None:
@@ -461,6 +445,7 @@ class SalesFromRefunds:
     def rebuild(self, parts: Parts) -> None:
         if parts.isEmpty():
             return
+        parts = self.target.cover(parts)
         schema = SCHEMAS["order_item_refunds"]
         refunds = read_parts(self.spark, self.layout.landed, schema, parts, batch=True)
         refunds = refunds.drop(MONTH, BUCKET).dropDuplicates()
@@ -468,7 +453,7 @@ class SalesFromRefunds:
             self.spark, latest_attempt(self.spark, self.layout.base), sales_schema(self.spark), parts
         )
         fact = apply_refunds(base, refunds)
-        overwrite_partitions(fact, self.target, [MONTH, BUCKET])
+        overwrite_partitions(fact, self.target, parts)
 
 
 class ActivityFromPageviews:
@@ -480,7 +465,7 @@ class ActivityFromPageviews:
         self.sessions = sessions
         self.orders = orders
         self.layout = layout
-        self.target = target
+        self.target = BucketStore(spark, target, buckets)
         self.buckets = buckets
 
     def land(self, views: DataFrame, batch_id: int) -> Parts:
@@ -500,6 +485,7 @@ class ActivityFromPageviews:
     def rebuild(self, parts: Parts) -> None:
         if parts.isEmpty():
             return
+        parts = self.target.cover(parts)
         views = read_parts(
             self.spark, self.layout.landed, SCHEMAS["website_pageviews"], parts, batch=True
         ).drop(MONTH, BUCKET).dropDuplicates()
@@ -510,7 +496,7 @@ class ActivityFromPageviews:
         fact = fact.withColumn(MONTH, F.col("session_created_at_mth_end")).withColumn(
             BUCKET, bucket_of(F.col("website_session_id"), self.buckets)
         )
-        overwrite_partitions(fact, self.target, [MONTH, BUCKET])
+        overwrite_partitions(fact, self.target, parts)
 
 
 # -- running a feed ---------------------------------------------------------------
@@ -538,19 +524,35 @@ def run_feed(spark: SparkSession, feed_dir: str, schema: T.StructType, checkpoin
 
 def maintain_sales(spark, feed_dir, orders, products, refunds, root, buckets=DEFAULT_BUCKETS):
     """Keep ``<root>/fact`` equal to the sales fact over all items fed so far."""
+    handle = _sales_batches(spark, orders, products, refunds, root, buckets)
+    run_feed(spark, feed_dir, SCHEMAS["order_items"], f"{root}/checkpoint", handle)
+    return read_sales_fact(spark, f"{root}/fact")
+
+
+def repeat_sales_batch(spark, batch_id, orders, products, refunds, root, buckets=DEFAULT_BUCKETS):
+    """Run a finished batch of :func:`maintain_sales` again under its own number.
+
+    Spark does the same after a crash between a batch's end and the note of its
+    progress.  The items come from the batch's own staged copy.
+    """
+    items = latest_attempt(spark, f"{Layout(root).staging}/items/{BATCH}={batch_id}")
+    if items is None:
+        raise ValueError(f"{root} has finished no batch {batch_id}")
+    handle = _sales_batches(spark, orders, products, refunds, root, buckets)
+    handle(spark.read.schema(SCHEMAS["order_items"]).parquet(items), batch_id)
+    return read_sales_fact(spark, f"{root}/fact")
+
+
+def _sales_batches(spark, orders, products, refunds, root, buckets):
+    """What :func:`maintain_sales` does with a batch."""
     keep_buckets(spark, root, buckets)
-    layout = Layout(root)
-    landing = ItemLanding(spark, orders, layout, buckets)
+    landing = ItemLanding(spark, orders, Layout(root), buckets)
     sales = SalesFromItems(landing, products, refunds, f"{root}/fact")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landed = landing.land(batch, batch_id)
-        sales.rebuild(touched_partitions(landed))
+        sales.rebuild(touched_partitions(landing.land(batch, batch_id)))
 
-    run_feed(spark, feed_dir, SCHEMAS["order_items"], f"{root}/checkpoint", handle)
-    if not path_exists(spark, f"{root}/fact"):
-        return spark.createDataFrame([], sales_schema(spark))
-    return read_sales_fact(spark, f"{root}/fact")
+    return handle
 
 
 def maintain_activity(spark, feed_dir, orders, sessions, pageviews, root, buckets=DEFAULT_BUCKETS):
@@ -651,6 +653,4 @@ def maintain_activity_from_pageviews(spark, feed_dir, sessions, orders, root, bu
         job.rebuild(job.land(batch, batch_id))
 
     run_feed(spark, feed_dir, SCHEMAS["website_pageviews"], f"{root}/checkpoint", handle)
-    if not path_exists(spark, f"{root}/fact"):
-        return spark.createDataFrame([], activity_schema(spark))
     return read_activity_fact(spark, f"{root}/fact")

@@ -8,7 +8,7 @@ from decimal import Decimal as D
 from clickledger.plans import marts
 from clickledger.plans.sales import build_sales_performance
 from clickledger.plans.traffic import build_website_activity
-from tests.builders import basket_case, session_case
+from tests.builders import basket_case, frame, session_case, ts
 
 
 def test_monthly_kpis_of_the_baskets(spark):
@@ -83,31 +83,38 @@ def test_weekly_traffic_and_landing_pages(spark):
     assert pages == {(2014, "/home"): 1, (2015, "/home"): 2, (2015, "/cart"): 1, (2015, None): 1}
 
 
-def test_one_purchase(spark):
-    from tests.builders import D as Dec, frame, ts
-
-    products = frame(spark, "products", [(1, ts("2014-01-01 00:00:00"), "Lamp")])
+def test_second_visit_with_a_gift_sent_back(spark):
+    """A visitor looks twice, buys a desk, a chair and another chair, and returns one chair for half its price."""
+    products = frame(spark, "products", [
+        (3, ts("2014-02-10 00:00:00"), "Desk"), (8, ts("2014-06-01 00:00:00"), "Chair"),
+    ])
     sessions = frame(spark, "website_sessions", [
-        (58121, ts("2015-03-19 08:00:00"), 9, 0, "ads", "brand", "c", "mobile", None),
+        (70, ts("2014-08-29 21:10:00"), 5, 0, None, None, None, "tablet", None),
+        (71, ts("2014-09-01 00:30:00"), 5, 1, "letter", "autumn", None, "desktop", None),
     ])
-    urls = ["/home", "/products", "/lamp", "/cart", "/shipping", "/billing", "/thank-you"]
     views = frame(spark, "website_pageviews", [
-        (i + 1, ts(f"2015-03-19 08:0{i}:00"), 58121, u) for i, u in enumerate(urls)
+        (1, ts("2014-08-29 21:10:00"), 70, "/chair"),
+        (2, ts("2014-09-01 00:30:00"), 71, "/offers"), (3, ts("2014-09-01 00:31:00"), 71, "/desk"),
+        (4, ts("2014-09-01 00:33:00"), 71, "/offers"), (5, ts("2014-09-01 00:40:00"), 71, "/cart"),
     ])
-    orders = frame(spark, "shop_orders", [(907, ts("2015-03-19 08:06:00"), 58121, 9, 1)])
+    orders = frame(spark, "shop_orders", [(12, ts("2014-09-01 00:52:00"), 71, 5, 3)])
     items = frame(spark, "order_items", [
-        (1466, ts("2015-03-19 08:06:00"), 907, 1, Dec("35.00"), Dec("12.25")),
+        (n, ts("2014-09-01 00:52:00"), 12, p, D(price), D(cost))
+        for n, p, price, cost in [(33, 8, "80.00", "50.00"), (31, 3, "240.50", "200.25"), (32, 8, "80.00", "50.00")]
     ])
-    refunds = frame(spark, "order_item_refunds", [])
-    (s,) = build_sales_performance(items, orders, products, refunds).collect()
-    assert (s.margin_usd, s.is_primary_product, s.is_refunded, s.refund_amount_usd) == (
-        Dec("22.75"), 1, 0, Dec("0.00"),
-    )
-    assert s.day_diff_order_refund is None
-    assert (s.order_created_at_wk, s.order_created_at_wk_start_dt, s.order_created_at_mth_end_dt) == (
-        11, dt.date(2015, 3, 16), dt.date(2015, 3, 31),
-    )
-    (a,) = build_website_activity(sessions, views, orders).collect()
-    assert (a.lander_page_url, a.number_of_pages_visited, a.is_cart_included, a.is_order_created) == (
-        "/home", 7, 1, 1,
-    )
+    refunds = frame(spark, "order_item_refunds", [(6, ts("2014-09-30 09:00:00"), 33, 12, D("40.00"))])
+
+    rows = {r.order_item_id: r for r in build_sales_performance(items, orders, products, refunds).collect()}
+    assert {i: (r.margin_usd, r.is_primary_product, r.primary_product_name) for i, r in rows.items()} == {
+        31: (D("40.25"), 1, "Desk"), 32: (D("30.00"), 0, "Desk"), 33: (D("30.00"), 0, "Desk"),
+    }
+    assert {i: (r.refund_amount_usd, r.day_diff_order_refund) for i, r in rows.items()} == {
+        31: (D("0.00"), None), 32: (D("0.00"), None), 33: (D("40.00"), 29),
+    }
+    # 1 September 2014 is a Monday, in the week that follows the 35th Sunday of the year.
+    assert (rows[31].order_created_at_wk, rows[31].order_created_at_wk_start_dt) == (35, dt.date(2014, 9, 1))
+
+    visits = {r.website_session_id: r for r in build_website_activity(sessions, views, orders).collect()}
+    assert {i: (r.lander_page_url, r.number_of_pages_visited, r.is_cart_included, r.order_id) for i, r in visits.items()} == {
+        70: ("/chair", 1, 0, None), 71: ("/offers", 3, 1, 12),
+    }
