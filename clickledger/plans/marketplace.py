@@ -75,6 +75,31 @@ def order_value_quantiles(
     )
 
 
+def city_demand(orders: DataFrame, items: DataFrame, customers: DataFrame, collation: str = "UNICODE_CI_AI") -> DataFrame:
+    """Buyers, orders and revenue per state and city, with cities that ``collation`` takes for equal as one.
+
+    By default case and accents don't matter.  A city is shown as most of its
+    customers write it.  Sums are made per spelling and person first, so a large city
+    is only ever added up in parts.
+    """
+    price = items.groupBy("order_id").agg(F.sum("price").alias("price"))
+    place = ["customer_state", "customer_city"]
+    bought = orders.select("order_id", "customer_id").join(customers, "customer_id").join(price, "order_id", "left")
+    accounts = bought.groupBy(*place, "customer_unique_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("price").alias("price"))
+    people = accounts.groupBy(*place, "customer_unique_id").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("orders").alias("orders"), F.sum("price").alias("price"))
+    same = F.collate("customer_city", collation).alias("same_city")
+    cities = people.groupBy("customer_state", same, "customer_unique_id").agg(F.sum("orders").alias("orders"), F.sum("price").alias("price"))
+    totals = cities.groupBy("customer_state", "same_city").agg(
+        F.count(F.lit(1)).alias("n_people"), F.sum("orders").alias("n_orders"),
+        F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(19,2)").alias("revenue"))
+    spelled = people.groupBy(*place).agg(F.sum("accounts").alias("accounts")).groupBy("customer_state", same).agg(
+        F.min(F.struct((-F.col("accounts")).alias("fewest"), "customer_city"))["customer_city"].alias("city"))
+    matches = totals["customer_state"].eqNullSafe(spelled["customer_state"]) & totals["same_city"].eqNullSafe(spelled["same_city"])
+    return totals.join(spelled, matches).select(totals["customer_state"], "city", "n_people", "n_orders", "revenue")
+
+
 def marketplace_order_lines_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines joined to their order and customer."""
     t = Tables(spark, tables_dir)
@@ -93,7 +118,30 @@ def approx_order_value_quantiles_run(spark: SparkSession, tables_dir: str) -> Da
     return order_value_quantiles(t.mp_orders, t.mp_order_items, t.mp_customers)
 
 
+def marketplace_city_demand_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers, orders and revenue per city, however its name is spelled."""
+    t = Tables(spark, tables_dir)
+    return city_demand(t.mp_orders, t.mp_order_items, t.mp_customers)
+
+
 # Reference SQL (DuckDB) for the exact marketplace queries.
+MARKETPLACE_CITY_DEMAND_SQL = """
+WITH bought AS (
+  SELECT c.customer_state, c.customer_city, strip_accents(lower(c.customer_city)) AS same_city,
+    c.customer_id, c.customer_unique_id, o.order_id,
+    (SELECT sum(i.price) FROM mp_order_items i WHERE i.order_id = o.order_id) AS price
+  FROM mp_orders o JOIN mp_customers c ON c.customer_id = o.customer_id
+),
+spelled AS (
+  SELECT customer_state, same_city, customer_city, row_number() OVER (
+    PARTITION BY customer_state, same_city ORDER BY count(DISTINCT customer_id) DESC, customer_city) AS place
+  FROM bought GROUP BY customer_state, same_city, customer_city
+)
+SELECT b.customer_state, s.customer_city AS city, count(DISTINCT b.customer_unique_id) AS n_people,
+  count(*) AS n_orders, CAST(coalesce(sum(b.price), 0) AS DECIMAL(19,2)) AS revenue
+FROM bought b JOIN spelled s ON s.place = 1 AND s.customer_state IS NOT DISTINCT FROM b.customer_state
+  AND s.same_city IS NOT DISTINCT FROM b.same_city
+GROUP BY b.customer_state, b.same_city, s.customer_city"""
 MARKETPLACE_ORDER_LINES_SQL = """
 SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, i.price, i.freight_value,
   c.customer_city, c.customer_state, o.order_purchase_timestamp

@@ -79,6 +79,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.commits = Commits(spark, root)
+        self.views = Commits(spark, f"{self.root}/_views")
         self._columns: dict[tuple[str, str], list[str]] = {}
 
     # -- tables ---------------------------------------------------------------
@@ -109,6 +110,9 @@ class Warehouse:
         """
         changed = {name: [v, self._columns.get((name, v), [])] for name, v in versions.items()}
         self.commits.publish(lambda tables: tables | changed)
+        for view, name in self.views.latest()[1].items():
+            if name in versions:
+                self._show(name, view)
 
     def replace(self, df: DataFrame, name: str, partition_by: str | None = None) -> None:
         """Write ``df`` in place of the stored table ``name``."""
@@ -137,6 +141,19 @@ class Warehouse:
         df.createOrReplaceTempView(view_name or name)
         return df
 
+    def lasting_view(self, name: str, view: str) -> None:
+        """Keep ``view`` in the catalog, for every session, on the current version of a stored table.
+
+        It follows the table: each later commit of ``name`` below this root defines it anew.
+        """
+        self.views.publish(lambda views: views | {view: name})
+        self._show(name, view)
+
+    def _show(self, name: str, view: str) -> None:
+        version, columns = self.commits.latest()[1][name]
+        listed = ", ".join(f"`{c}`" for c in columns) or "*"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {listed} FROM parquet.`{self.path_of(name, version)}`")
+
     # -- refresh log ----------------------------------------------------------
     @property
     def log_path(self) -> str:
@@ -190,3 +207,23 @@ def create_table(
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     spark.catalog.createTable(full, path=f"{path}/{uuid.uuid4().hex}", source="parquet", schema=schema)
     return spark.table(full)
+
+
+RELOAD_COUNTS = "table_name string, rows_before bigint, rows_recreated bigint, rows_after bigint, column_names array<string>"
+
+
+def reload_tables(spark: SparkSession, tables: dict[str, DataFrame], path: str, database: str) -> DataFrame:
+    """Drop each table of the catalog, create it anew with the columns of its DataFrame, and fill it.
+
+    Nothing of an earlier table is kept, neither rows nor columns.  Returns one row per
+    table: rows before, right after it was created and at the end, and its columns.
+    """
+    report = []
+    for name, df in tables.items():
+        full = f"{database}.{name}"
+        before = spark.table(full).count() if spark.catalog.tableExists(full) else 0
+        created = create_table(spark, name, df.schema, path, database).count()
+        df.write.insertInto(full)
+        table = spark.table(full)
+        report.append((name, before, created, table.count(), table.columns))
+    return spark.createDataFrame(report, RELOAD_COUNTS)

@@ -116,3 +116,16 @@ def test_unparsable_documents_are_set_aside(spark):
     path = tempfile.mkdtemp(prefix="aside-") + "/invalid"
     documents.set_aside_invalid(docs, documents.validate_documents(docs), path)
     assert [r.doc_id for r in spark.read.parquet(path).collect()] == [2]
+
+
+def test_a_lasting_view_follows_the_stored_table(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="lasting-"))
+    view = "lasting_" + wh.root.rsplit("-", 1)[1]
+    wh.replace(spark.range(2), "numbers")
+    wh.lasting_view("numbers", view)
+    other = spark.newSession()
+    assert other.table(view).count() == 2
+    wh.replace(spark.range(5), "numbers")
+    wh.replace(spark.range(1), "others")
+    assert other.table(view).count() == 5
+    spark.sql(f"DROP VIEW {view}")
