@@ -21,7 +21,7 @@ TABLES = ("books", "entities", "invalid")
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     """Whole files below ``path`` as ``doc_id, doc_kind, body``; kind and id are folders of the path (``doc_kind=…/doc_id=…``)."""
-    return _documents(spark.read.schema(FILE_SHAPE).option("wholetext", True).text(path))
+    return _documents(spark.read.schema(FILE_SHAPE).text(path, wholetext=True))
 
 
 def _documents(files: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ class DocumentTables:
 def load_document_files(spark: SparkSession, upload_dir: str, root: str) -> DocumentTables:
     """Load all files below ``upload_dir`` (see :func:`read_json_files`) that earlier calls have not loaded."""
     tables = DocumentTables(spark, root)
-    files = spark.readStream.schema(FILE_SHAPE).option("wholetext", True).text(upload_dir)
+    files = spark.readStream.schema(FILE_SHAPE).text(upload_dir, wholetext=True)
     _documents(files).writeStream.foreachBatch(tables.load).option("checkpointLocation", f"{root}/checkpoint").trigger(
         availableNow=True).start().awaitTermination()
     return tables
