@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clickledger.llm.common import read
 
 VOCABULARY = "byte_bpe_50k.json"
-REMEMBERED = 400_000  # words a task remembers before it starts afresh
+REMEMBERED = 100_000_000  # bytes that a task may remember words with before it starts afresh
+ENTRY = 200  # bytes that an entry takes besides its contents
 
 # Words of a byte-level vocabulary: endings such as 's, then runs of letters, digits or other signs with a space before.
 WORDS = regex.compile(
@@ -87,9 +88,6 @@ class BytePairs:
                 out.append(np.array([self.added[part]], "<u4").tobytes())
             else:
                 out.extend(map(self.chunks.__getitem__, CHUNKS.findall(part)))
-        for kept in (self.words, self.chunks):
-            if len(kept) > REMEMBERED:
-                kept.clear()
         return b"".join(out)
 
     def decode(self, ids: bytes) -> bytes:
@@ -99,13 +97,18 @@ class BytePairs:
 
 
 class Remembered(dict):
-    """A dictionary that makes the values it lacks."""
+    """A dictionary of texts that makes the values it lacks, and forgets all when it holds ``REMEMBERED`` bytes."""
 
     def __init__(self, make):
-        self.make = make
+        self.make, self.size = make, 0
 
     def __missing__(self, key):
-        value = self[key] = self.make(key)
+        value = self.make(key)
+        self.size += 2 * len(key) + len(value) + ENTRY
+        if self.size > REMEMBERED:
+            self.clear()
+            self.size = 0
+        self[key] = value
         return value
 
 

@@ -25,14 +25,36 @@ TEMPER = 0.05  # weight of one sequence: neighbours overlap, so they are not ind
 PRIOR_PAGES = 5.0  # pages of a host that outweigh what is known of its suffix
 BLOCK = 256  # languages whose letter sequences a task holds at once
 
-# Parts of a page that are not its text.
-ASIDE = re.compile(r"(?is)<!--.*?-->|<(script|style|nav|aside|footer|header|template|noscript)\b.*?</\1\s*>")
+# Parts of a page that are not its text: comments, and all from one of these tags to its end.
+NAMES = ("script", "style", "nav", "aside", "footer", "header", "template", "noscript")
+ASIDE = re.compile(rf"(?i)<!--|<({'|'.join(NAMES)})\b")
+ENDS = {"": re.compile("-->")} | {name: re.compile(rf"(?i)</{name}\s*>") for name in NAMES}
 TAG = re.compile(r"<[^>]*>")
 
 
 def page_text(html: str | None) -> str:
     """The text of a page without markup, scripts, navigation and footers."""
-    return unescape(TAG.sub(" ", ASIDE.sub(" ", html or "")))
+    text = _without_asides(html or "")
+    closed = text.rfind(">") + 1  # no tag ends behind this, so none is looked for
+    return unescape(TAG.sub(" ", text[:closed]) + text[closed:])
+
+
+def _without_asides(html: str) -> str:
+    """``html`` without comments, scripts and the like; a part that never ends is text.
+
+    Goes over the page once: the next end of each kind is looked for only when the last one found is passed.
+    """
+    ends: dict[str, tuple[int, int] | None] = dict.fromkeys(ENDS, (-1, -1))
+    kept, done, at = [], 0, 0
+    while start := ASIDE.search(html, at):
+        kind, at = (start[1] or "").lower(), start.end()
+        if ends[kind] and ends[kind][0] < at:
+            found = ENDS[kind].search(html, at)
+            ends[kind] = found.span() if found else None
+        if ends[kind]:
+            kept.append(html[done:start.start()])
+            done = at = ends[kind][1]
+    return " ".join([*kept, html[done:]])
 
 
 def sequence_counts(text: str) -> np.ndarray:
@@ -121,7 +143,8 @@ def identify(pages: DataFrame, labelled: DataFrame) -> DataFrame:
             ("lang", "string"), ("probability", "double"), ("text_lang", "string"), ("declared", "string"), ("host", "string"))))
 
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    declared = F.lower(F.regexp_extract("html", r"""(?i)<html\b[^>]*\slang\s*=\s*["']?([a-z]{2,3})\b""", 1))
+    root = F.regexp_extract("html", r"(?i)<html\b([^>]*+)", 1)
+    declared = F.lower(F.regexp_extract(root, r"""(?i)\slang\s*=\s*["']?([a-z]{2,3})\b""", 1))
     evidence = pages.select(
         "page_id", F.nullif(declared, F.lit("")).alias("declared"), F.nullif(host, F.lit("")).alias("host"), "html",
     ).withColumn("suffix", F.regexp_extract("host", r"\.([a-z]+)$", 1))

@@ -10,12 +10,14 @@ fill the rest of the seed's window in that order.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ WINDOW, END = 2048, 1
 SHARD_TOKENS, SHARD_DOCUMENTS = 1_500_000, 1024  # size of an index; a longer document is a shard of its own
 PLACE_TERMS = 8  # terms drawn from a document that decide its place among all
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75  # the usual BM25 parameters
-REMEMBERED = 500_000  # words a task remembers before it starts afresh
+LAST = b"\xff"  # no text in UTF-8 holds this byte
 SIGNS = ".,;:!?)%"  # signs that often follow a word
 
 
@@ -44,20 +46,37 @@ class WordIds:
 
     def __init__(self, contents: str):
         self.tokenizer = Tokenizer.from_str(contents)
-        self.model, normalizer = self.tokenizer.model, self.tokenizer.normalizer
+        normalizer = self.tokenizer.normalizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("A") == "a"
-        self.characters = {b: c for c, b in printable_bytes().items()}
+        self.merges, self.ids = self._merge_table(json.loads(contents)["model"])
         trial = "bücher...?"
         self.parts_signs = self._merged("bücher") + self._merged("...?") == self._asked(trial)
         self.known = Remembered(self._ids)
 
+    @staticmethod
+    def _merge_table(model: dict) -> tuple[tiktoken.Encoding, np.ndarray]:
+        """The merges of the tokenizer in the order they apply, and the id of each result.
+
+        ``LAST`` stands behind a word's last byte, and joins it before all merges.
+        """
+        byte, suffix = printable_bytes(), model.get("end_of_word_suffix") or ""
+
+        def raw(token: str) -> bytes:
+            last = bool(suffix) and token.endswith(suffix)
+            return bytes(byte[c] for c in (token[:-len(suffix)] if last else token)) + LAST * last
+
+        pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
+        single = [t for t in model["vocab"] if len(t.removesuffix(suffix)) == 1 and t.removesuffix(suffix) in byte]
+        order = sorted(single, key=lambda t: not t.endswith(suffix)) + [a + b for a, b in pairs]
+        ranks = {raw(token): i for i, token in enumerate(order)}
+        return tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={}), np.array([model["vocab"][t] for t in order], "<u4")
+
     def _asked(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _merged(self, part: str) -> bytes:
         """Ids of a part that the tokenizer would neither change nor split."""
-        symbols = part.encode().decode("latin-1").translate(self.characters)
-        return np.array([token.id for token in self.model.tokenize(symbols)], "<u4").tobytes()
+        return self.ids[self.merges._encode_single_piece(part.encode() + LAST)].tobytes()
 
     def _ids(self, raw: bytes) -> bytes:
         word = raw.decode("utf-8", "replace")
@@ -72,8 +91,6 @@ class WordIds:
         raw = text.encode("utf-8", "replace")
         if self.ignores_case and b"<|" not in raw:  # the names of special tokens keep their case
             raw = raw.lower()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         return b"".join(map(self.known.__getitem__, raw.split()))
 
 

@@ -114,9 +114,15 @@ def _iban(text: str, key: bytes) -> str:
     return "".join(c if c == " " else next(code) for c in text)
 
 
+# Country codes of one and two digits; all others have three.
+COUNTRY = re.compile(
+    r"\+(?:1|7|20|27|30|31|32|33|34|36|39|40|41|43|44|45|46|47|48|49|51|52|53|54|55|56|57|58|60|61|62|63|64|65|66"
+    r"|81|82|84|86|90|91|92|93|94|95|98|\d{3})|\+\d{1,2}(?=\D)|")
+
+
 def _phone(text: str, key: bytes) -> str:
     """The country code stays; the other digits move, whatever separates them."""
-    country = re.match(r"\+\d{1,3}(?=[ .(-])|", text).group()
+    country = COUNTRY.match(text).group()
     rest = text[len(country):]
     digits = re.sub(r"\D", "", rest)
     return country + _fill(rest, permute_characters(digits, key, "phone")) if len(digits) >= 7 else text

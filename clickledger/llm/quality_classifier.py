@@ -27,6 +27,7 @@ FEATURES = 1 << 18
 BEGINNINGS = (4, 5, 6, 7)  # bytes of a word that are features too
 EPOCHS, BATCH, RATE, DECAY = 20, 64, 0.2, 1e-5
 UNREVIEWED = 0.05  # weight of a document that only heuristics labelled, beside a reviewed one
+REVIEWED_SHARE = 0.75  # of the sample at most; the rest is labelled by the heuristics alone
 MIN_SCORE = 0.5
 
 # Words that insult a person or a group.
@@ -116,7 +117,7 @@ def train(docs: DataFrame, reviews: DataFrame | None = None) -> np.ndarray:
     where they disagree, the document counts as bad.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("text", F.col("doc_id").alias("id"), F.xxhash64("text").alias("place"))
+    rows = docs.select("text", F.col("doc_id").alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("place"))
     votes = staged(rows.mapInArrow(_vote, f"id {id_type}, place long, " + ", ".join(f"{k} int" for k in HEURISTICS)), "heuristic-votes")
     if reviews is None:
         votes = votes.withColumn("reviewed", F.lit(0))
@@ -124,8 +125,16 @@ def train(docs: DataFrame, reviews: DataFrame | None = None) -> np.ndarray:
         judged = reviews.where("good IS NOT NULL").groupBy(F.col("doc_id").alias("id")).agg(F.when(F.min("good"), 1).otherwise(-1).alias("reviewed"))
         votes = votes.join(judged, "id", "left").fillna(0, "reviewed")
     model = label_model.fit(votes, [*HEURISTICS, "reviewed"])
-    chosen = votes.orderBy(F.col("reviewed") == 0, "place", "id").limit(TRAIN_ROWS).select("id", model.quality().alias("label"), F.when(F.col("reviewed") != 0, 1.0).otherwise(UNREVIEWED).alias("trust"))
-    sample = rows.join(F.broadcast(chosen), "id").select(F.coalesce("text", F.lit("")), "label", "trust").repartition(1)
+    # Copies count as one text, judged by its worst review; reviewed texts leave room for others.
+    texts = votes.groupBy("place").agg(F.min("reviewed").alias("worst"), F.max("reviewed").alias("best"), F.avg(model.quality()).alias("quality"))
+    reviewed = (F.col("worst") != 0) | (F.col("best") != 0)
+    texts = texts.select("place", F.col("quality").alias("label"), F.when(reviewed, 1.0).otherwise(UNREVIEWED).alias("trust"), reviewed.alias("reviewed"))
+    judged_texts = texts.where("reviewed").orderBy("place").limit(int(TRAIN_ROWS * REVIEWED_SHARE))
+    others = texts.where("not reviewed").orderBy("place").limit(TRAIN_ROWS - int(TRAIN_ROWS * REVIEWED_SHARE))
+    chosen = judged_texts.unionByName(others).drop("reviewed")
+    sample = rows.join(F.broadcast(chosen), "place").groupBy("place").agg(
+        F.any_value(F.coalesce("text", F.lit(""))).alias("text"), F.any_value("label").alias("label"), F.any_value("trust").alias("trust"),
+    ).drop("place").repartition(1)
     learned = sample.mapInArrow(_learn, "weights binary").first()
     return np.frombuffer(learned[0], np.float32) if learned else np.zeros(FEATURES + 1, np.float32)
 

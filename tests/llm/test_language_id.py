@@ -1,6 +1,8 @@
 """Languages of pages built for the test, and of the test tables' pages."""
 
 import random
+import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -15,6 +17,22 @@ def test_page_text_leaves_out_markup():
     assert page_text(None) == ""
 
 
+def test_page_text_is_what_no_aside_covers():
+    rng = random.Random(7)
+    parts = ["<nav>", "</nav >", "<!--", "-->", "<Script x>", "</script>", "<p>", "a ", "b ", "<navy>", ">", "<"]
+    aside = re.compile(r"(?is)<!--.*?-->|<(script|nav)\b.*?</\1\s*>")
+    for _ in range(3000):
+        html = "".join(rng.choice(parts) for _ in range(rng.randrange(12)))
+        assert page_text(html) == re.sub("<[^>]*>", " ", aside.sub(" ", html)), html
+
+
+def test_long_pages_without_ends():
+    start = time.monotonic()
+    for part in ("<nav>", "<nav", "<!--", "<script></nav>", "<"):
+        page_text(part * 200_000)
+    assert time.monotonic() - start < 10
+
+
 def test_evidence_is_fused(spark):
     english = "<html lang='en'><p>the house and the cat"
     german = "<html lang=de><p>die katze und der hund gehen"

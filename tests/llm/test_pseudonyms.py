@@ -47,6 +47,13 @@ def test_neighbours_do_not_hide_a_value():
     assert change(f"{card} {card}") == f"{change(card)} {change(card)}"
 
 
+def test_one_phone_number_keeps_one_pseudonym():
+    # Phone numbers made up for the test.
+    for same in (["+49 170 1234567", "+491701234567", "+49 (170) 123-4567"], ["+353 86 123 4567", "+353861234567"], ["+1 212 555 0123", "+12125550123"]):
+        new = [re.sub(r"[^+\d]", "", change(f"call {number} now")) for number in same]
+        assert len(set(new)) == 1 and new[0] != re.sub(r"[^+\d]", "", same[0]) and new[0][:2] == same[0][:2], new
+
+
 def test_other_text_is_left_alone():
     for text in ("", "version 3.0.1", "4111 1111 1111 1112", "999.1.1.1", "2015-02-31", "in 2014 we sold 1000 2000 3000", "CC BY-NC 4.0.", "time: 10:30"):
         assert pseudonymize(text, KEY) == (text, 0)
