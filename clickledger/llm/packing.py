@@ -50,11 +50,11 @@ class WordIds:
         self.ignores_case = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.merges, self.ids = self._merge_table(json.loads(contents)["model"])
         trial = "bücher...?"
-        self.parts_signs = self._merged("bücher") + self._merged("...?") == self._asked(trial)
+        self.parts_signs = self._merged("bücher".encode()) + self._merged(b"...?") == self._asked(trial)
         self.known = Remembered(self._ids)
 
     @staticmethod
-    def _merge_table(model: dict) -> tuple[tiktoken.Encoding, np.ndarray]:
+    def _merge_table(model: dict) -> tuple[tiktoken.Encoding, list[bytes]]:
         """The merges of the tokenizer in the order they apply, and the id of each result.
 
         ``LAST`` stands behind a word's last byte, and joins it before all merges.
@@ -69,21 +69,24 @@ class WordIds:
         single = [t for t in model["vocab"] if len(t.removesuffix(suffix)) == 1 and t.removesuffix(suffix) in byte]
         order = sorted(single, key=lambda t: not t.endswith(suffix)) + [a + b for a, b in pairs]
         ranks = {raw(token): i for i, token in enumerate(order)}
-        return tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={}), np.array([model["vocab"][t] for t in order], "<u4")
+        ids = [model["vocab"][token].to_bytes(4, "little") for token in order]
+        return tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={}), ids
 
     def _asked(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _merged(self, part: str) -> bytes:
+    def _merged(self, part: bytes) -> bytes:
         """Ids of a part that the tokenizer would neither change nor split."""
-        return self.ids[self.merges._encode_single_piece(part.encode() + LAST)].tobytes()
+        return b"".join(map(self.ids.__getitem__, self.merges._encode_single_piece(part + LAST)))
 
     def _ids(self, raw: bytes) -> bytes:
+        if self.parts_signs and raw.isalpha() and raw.islower():
+            return self._merged(raw)
         word = raw.decode("utf-8", "replace")
         letters = word.rstrip(SIGNS)
         # Latin letters in lower case stay as they are, whatever normal form is asked for.
         if self.parts_signs and letters.isalpha() and max(letters) < "\u0250" and letters == letters.lower():
-            return self._merged(letters) + (self.known[word[len(letters):].encode()] if len(letters) < len(word) else b"")
+            return self._merged(letters.encode()) + (self.known[word[len(letters):].encode()] if len(letters) < len(word) else b"")
         return self._asked(word)
 
     def encode(self, text: str) -> bytes:
