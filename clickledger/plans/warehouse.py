@@ -25,8 +25,9 @@ from clickledger.plans.traffic import (
     ACTIVITY_PARTITION, build_website_activity, website_activity_cte,
 )
 from clickledger.runtime import fresh_dir, maybe_broadcast
+from clickledger.sources.csv_load import load_shop
 from clickledger.sources.store import LOG_SCHEMA, Warehouse, now_wallclock
-from clickledger.sources.tables import Tables
+from clickledger.sources.tables import LoadedTables, Tables
 
 SALES_FACT = "sales_performance"
 ACTIVITY_FACT = "website_activity"
@@ -124,6 +125,18 @@ def run_warehouse_batch(wh: Warehouse, t: Tables, at: dt.datetime | None = None)
     return wh.spark.createDataFrame(counts, schema)
 
 
+def exports_to_marts(spark: SparkSession, csv_dir: str, out_dir: str, backslash: bool = False) -> Warehouse:
+    """From the six CSV exports to facts and marts: only rows that the load accepts reach them.
+
+    ``out_dir`` is a new folder; it gets the loaded tables, the quarantine and, below
+    ``warehouse``, the facts, marts and their log.
+    """
+    load_shop(spark, csv_dir, out_dir, backslash)
+    wh = Warehouse(spark, f"{out_dir}/warehouse")
+    run_warehouse_batch(wh, LoadedTables(spark, out_dir))
+    return wh
+
+
 def scheduled_refresh(
     wh: Warehouse, t: Tables, runs: list[tuple[str, dt.datetime]]
 ) -> DataFrame:

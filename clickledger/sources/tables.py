@@ -119,3 +119,12 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
+
+
+class LoadedTables(Tables):
+    """Tables as the CSV loaders leave them, at ``<base_dir>/<name>``."""
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            raise AttributeError(name)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.base_dir}/{name}")
