@@ -5,9 +5,11 @@ that of the word within its class.  Classes come from the company words keep and
 from how frequent they are.  Both are predicted by softmaxes over hashed features:
 the word before, the two before as a pair, and the words two and three places
 back.  The words of a class form a tree: each choice is between its most frequent
-words left and groups of the others, so that few choices lead to a word.  Every
-task improves the weights on its texts by gradient steps; the results are averaged
-by how often each feature was seen.
+words left and groups of the others, so that few choices lead to a word.
+
+The weights start from how often each option followed each feature, added up over
+all texts.  Then every task improves them on its texts by gradient steps; the changes
+are averaged by how often each task saw a feature.
 
 Words are counted over all training texts.  The most frequent ones are known to
 every task; the others are joined with the full counts.
@@ -33,9 +35,10 @@ GROUPS, BANDS = 6, 5  # groups of texts, and bands of frequency within each
 CLASSES = GROUPS * BANDS + 2  # and one for rare words, one for the end
 RARE_CLASS, END_CLASS = CLASSES - 2, CLASSES - 1
 SINGLE = CLASSES // 2  # choices within a class that are one word; the others are groups of words
-FEATURE_BITS = 17
-FEATURES = 1 << FEATURE_BITS  # a feature has weights of its own for each choice
-BATCH, RATE, CAUTION, ROUNDS = 8192, 0.5, 4.0, 2
+FEATURES = 1 << 17  # shared out among the choices by how often each is made
+BATCH, RATE, CAUTION = 8192, 0.5, 30.0
+TRUST, DOUBT = 0.5, 30.0  # how far the counts of one feature are followed at the start
+LEAST_MISS = 0.5  # smaller ones are rounded to this or to 0 at random, which is right on average
 COUNTED = 400_000  # distinct words a task counts before it passes them on
 PART = 1 << 16  # numbers in one part of an array that tasks add up
 RARE, END, START = 0, -1, -2  # word ids besides those of frequent words, which start at 1
@@ -68,11 +71,14 @@ class _Known(dict):
         return RARE
 
 
-def _sum_over_tasks(texts: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
-    """Add up the array of fixed size that ``task`` makes of each partition, part by part and spread over the cluster."""
+def _sum_over_tasks(texts: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], kind: type = np.float32) -> np.ndarray:
+    """Add up the array of fixed size that ``task`` makes of each partition, part by part and spread over the cluster.
+
+    The arrays travel as numbers of the type ``kind``.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole = task(batches).astype(np.float32)
+        whole = task(batches).astype(kind)
         for i in range(0, len(whole), PART):
             yield pa.RecordBatch.from_arrays([pa.array([i // PART]), pa.array([whole[i:i + PART].tobytes()])], ["part", "numbers"])
 
@@ -81,7 +87,7 @@ def _sum_over_tasks(texts: DataFrame, task: Callable[[Iterator[pa.RecordBatch]],
         for part, numbers in chain.from_iterable(zip(b.column(0).to_pylist(), b.column(1).to_pylist()) for b in batches):
             if part != at and at is not None:
                 yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([total.tobytes()])], ["part", "numbers"])
-            numbers = np.frombuffer(numbers, np.float32).astype(float)
+            numbers = np.frombuffer(numbers, kind).astype(float)
             at, total = part, total + numbers if part == at else numbers
         if at is not None:
             yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([total.tobytes()])], ["part", "numbers"])
@@ -129,6 +135,8 @@ class Choices(NamedTuple):
     node: np.ndarray  # which choice it is; 0 is that of the class
     taken: np.ndarray  # the option that leads to the word
     start: np.ndarray  # logarithm of every option's share, for each node
+    slots: np.ndarray  # how many features each node has, and the number of its first
+    slot: np.ndarray
 
     def of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All choices for the words ``ids``: the place of the word, the node and the option taken."""
@@ -159,7 +167,8 @@ def _choices(classes: np.ndarray, mass: np.ndarray) -> Choices:
     shares = np.bincount(node * CLASSES + taken, mass[word], nodes * CLASSES).reshape(nodes, CLASSES)
     start = np.log(np.maximum(shares, 1e-9) / shares.sum(axis=1, keepdims=True)).astype(np.float32)
     order, count = np.argsort(word, kind="stable"), np.bincount(word, minlength=size)
-    return Choices(np.cumsum(count) - count, count, node[order], taken[order], start)
+    slots = 1 + (shares.sum(axis=1) / shares.sum() * FEATURES).astype(np.int64)
+    return Choices(np.cumsum(count) - count, count, node[order], taken[order], start, slots, np.cumsum(slots) - slots)
 
 
 def _contexts(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -170,47 +179,63 @@ def _contexts(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.array([(x * np.uint64(4) + np.uint64(i)) * np.uint64(0xFF51AFD7ED558CCD) for i, x in enumerate(named)])
 
 
-def _hashed(contexts: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """Features of choices: four rows of numbers below ``FEATURES``."""
-    x = contexts ^ node.astype(np.uint64) * np.uint64(0x9FB21C651E98DF25)
-    return ((x ^ x >> np.uint64(29)) * np.uint64(0xC4CEB9FE1A85EC53) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
+def _hashed(contexts: np.ndarray, node: np.ndarray, choices: Choices) -> np.ndarray:
+    """Features of choices: four rows of numbers, each among those of its node."""
+    x = (contexts ^ contexts >> np.uint64(29)) * np.uint64(0xC4CEB9FE1A85EC53) >> np.uint64(32)
+    return choices.slot[node] + (x * choices.slots[node].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
 
 
 def _chances(weights: np.ndarray, start: np.ndarray, hashed: np.ndarray) -> np.ndarray:
     """Probability of every option of each choice."""
-    scores = start + sum(weights[row] for row in hashed)
+    scores = start
+    for row in hashed:
+        scores = scores + weights[row]
     scores -= scores.max(axis=1, keepdims=True)
     np.exp(scores, out=scores)
     scores /= (scores @ np.ones(CLASSES, np.float32))[:, None]
     return scores
 
 
-def _summed(features: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct ``features``, the sum of the ``rows`` (one a feature) of each, and how many those are."""
-    count = np.bincount(features, minlength=FEATURES)
-    which = np.flatnonzero(count)
-    first = np.empty(FEATURES, np.int64)
-    first[which] = np.arange(len(which)) * CLASSES
-    cells = first[features][:, None] + np.arange(CLASSES)
-    total = np.bincount(cells.ravel(), rows.ravel(), len(which) * CLASSES).reshape(-1, CLASSES)
-    return which, total.astype(np.float32), count[which].astype(np.float32)
-
-
-def _improve(weights: np.ndarray, choices: Choices, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """Weights after gradient steps over a task's texts, times how often each feature was seen, and these counts."""
-    weights, seen = weights.copy(), np.zeros(FEATURES, np.float32)
+def _steps(batches: Iterator[pa.RecordBatch], choices: Choices) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The choices of all texts in small groups: features, node and option taken."""
     for ids, ends in _texts(batches):
         contexts = _contexts(ids, ends)
         for at in range(0, len(ids), BATCH):
             word, node, taken = choices.of(ids[at:at + BATCH])
-            rows = _hashed(contexts[:, at + word], node)
-            miss = -_chances(weights, choices.start[node], rows)
-            miss[np.arange(len(taken)), taken] += 1
-            steps = [_summed(row, miss) for row in rows]
-            for which, total, count in steps:
-                weights[which] += total * (RATE / (count + CAUTION))[:, None]
-                seen[which] += count
-    return np.r_[(weights * seen[:, None]).ravel(), seen]
+            yield _hashed(contexts[:, at + word], node, choices), node, taken
+
+
+def _followed(choices: Choices, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """How often each option followed each feature."""
+    total = np.zeros(int(choices.slots.sum()) * CLASSES, np.float32)
+    for hashed, _, taken in _steps(batches, choices):
+        np.add.at(total, (hashed * CLASSES + taken).ravel(), np.float32(1))
+    return total
+
+
+def _first_weights(choices: Choices, followed: np.ndarray) -> np.ndarray:
+    """Weights by how much more often than usual an option follows a feature."""
+    usual = np.repeat(np.exp(choices.start), choices.slots, axis=0)
+    seen = followed.sum(axis=1, keepdims=True)
+    return (TRUST * np.log((followed + DOUBT * usual) / ((seen + DOUBT) * usual))).astype(np.float32)
+
+
+def _improve(weights: np.ndarray, seen: np.ndarray, choices: Choices, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """Changes of the weights by gradient steps over a task's texts, times the task's share of the times each feature was ``seen``."""
+    better, own = weights.copy(), np.zeros(len(weights), np.float32)
+    cells, chance = better.reshape(-1), np.random.default_rng(0)
+    for hashed, node, taken in _steps(batches, choices):
+        miss = -_chances(better, choices.start[node], hashed)
+        miss[np.arange(len(taken)), taken] += 1
+        felt = np.flatnonzero(np.abs(miss) > chance.random(miss.shape, np.float32) * np.float32(LEAST_MISS))
+        row, option = np.divmod(felt, CLASSES)
+        step = miss.ravel()[felt]
+        step = np.copysign(np.maximum(np.abs(step), np.float32(LEAST_MISS)), step)
+        for features in hashed:
+            count = np.bincount(features, minlength=len(own)).astype(np.float32)
+            own += count
+            np.add.at(cells, features[row] * CLASSES + option, step * (RATE / (count[features] + CAUTION))[row])
+    return ((better - weights) * (own / np.maximum(seen, 1))[:, None]).ravel()
 
 
 class LanguageModel:
@@ -285,13 +310,16 @@ class LanguageModel:
         self.classes = own * BANDS + band
         self.classes[[0, -1]] = RARE_CLASS, END_CLASS
         self.choices = _choices(self.classes, mass)
-        self.weights = np.zeros((FEATURES, CLASSES), np.float32)
-        for _ in range(ROUNDS):
-            shared = encoded.sparkSession.sparkContext.broadcast((self.weights, self.choices))
-            sums = _sum_over_tasks(encoded, lambda batches: _improve(*shared.value, batches))
-            if len(sums):
-                seen = sums[FEATURES * CLASSES:]
-                self.weights = (sums[:FEATURES * CLASSES].reshape(FEATURES, CLASSES) / np.maximum(seen, 1)[:, None]).astype(np.float32)
+        shape = int(self.choices.slots.sum()), CLASSES
+        spread = encoded.sparkSession.sparkContext.broadcast
+        choices = spread(self.choices)
+        followed = _sum_over_tasks(encoded, lambda batches: _followed(choices.value, batches))
+        followed = followed.reshape(shape) if len(followed) else np.zeros(shape)
+        self.weights = _first_weights(self.choices, followed)
+        first = spread((self.weights, followed.sum(axis=1).astype(np.float32)))
+        change = _sum_over_tasks(encoded, lambda batches: _improve(*first.value, choices.value, batches), np.float16)
+        if len(change):
+            self.weights = self.weights + change.reshape(shape).astype(np.float32)
 
     def scored(self, encoded: DataFrame, columns: list[str]) -> DataFrame:
         """``n_tokens, n_known, base_score, score`` of every encoded text; rare words are looked up in the full counts."""
@@ -307,7 +335,7 @@ class LanguageModel:
                     for at in range(0, len(ids), BATCH):
                         part = ids[at:at + BATCH]
                         word, node, taken = choices.of(part)
-                        chances = _chances(weights, choices.start[node], _hashed(contexts[:, at + word], node))
+                        chances = _chances(weights, choices.start[node], _hashed(contexts[:, at + word], node, choices))
                         p[at:at + BATCH] = np.bincount(word, np.log10(chances[np.arange(len(taken)), taken] + 1e-30), len(part))
                     rare, first = ids == RARE, np.r_[0, ends[:-1]]
                     p -= np.where(rare, rare_share, 0.0)  # a rare word's own share is added below, as part of its base score
