@@ -31,12 +31,13 @@ from clickledger.llm.common import read, staged
 
 FREQUENT = 1 << 17  # words that every task knows
 COMPANY = 64  # most frequent words, by which texts and the words in them are grouped
-GROUPS, BANDS = 6, 5  # groups of texts, and bands of frequency within each
+GROUPS, BANDS = 6, 3  # groups of texts, and bands of frequency within each
 CLASSES = GROUPS * BANDS + 2  # and one for rare words, one for the end
 RARE_CLASS, END_CLASS = CLASSES - 2, CLASSES - 1
 SINGLE = CLASSES // 2  # choices within a class that are one word; the others are groups of words
-FEATURES = 1 << 17  # shared out among the choices by how often each is made
-BATCH, RATE, CAUTION = 8192, 0.5, 30.0
+FEATURES = 1 << 18  # shared out among the choices by how often each is made
+TEXTS, BATCH = 256, 2048  # texts and words handled at once
+RATE, CAUTION = 0.5, 30.0
 TRUST, DOUBT = 0.5, 30.0  # how far the counts of one feature are followed at the start
 LEAST_MISS = 0.5  # smaller ones are rounded to this or to 0 at random, which is right on average
 COUNTED = 400_000  # distinct words a task counts before it passes them on
@@ -98,10 +99,10 @@ def _sum_over_tasks(texts: DataFrame, task: Callable[[Iterator[pa.RecordBatch]],
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word ids of the texts of a batch in one row, and where each text ends."""
+    """Word ids of some texts in one row, and where each text ends."""
     for batch in batches:
-        ids = [np.frombuffer(b, np.int32) for b in batch.column("ids").to_pylist()]
-        if ids:
+        for at in range(0, len(batch), TEXTS):
+            ids = [np.frombuffer(b, np.int32) for b in batch.column("ids")[at:at + TEXTS].to_pylist()]
             yield np.concatenate(ids), np.cumsum([len(i) for i in ids])
 
 
@@ -162,7 +163,9 @@ def _choices(classes: np.ndarray, mass: np.ndarray) -> Choices:
         steps.append((words, node, taken))
         nodes = int(node.max()) + 1
         rank[words] = left // (CLASSES - SINGLE)
-        words, above = words[left >= 0], (node * CLASSES + taken)[left >= 0]
+        above = node * CLASSES + taken
+        more = np.bincount(above)[above] > 1  # a word alone in its group needs no further choice
+        words, above = words[more], above[more]
     word, node, taken = (np.concatenate(x) for x in zip(*steps))
     shares = np.bincount(node * CLASSES + taken, mass[word], nodes * CLASSES).reshape(nodes, CLASSES)
     start = np.log(np.maximum(shares, 1e-9) / shares.sum(axis=1, keepdims=True)).astype(np.float32)
@@ -187,9 +190,9 @@ def _hashed(contexts: np.ndarray, node: np.ndarray, choices: Choices) -> np.ndar
 
 def _chances(weights: np.ndarray, start: np.ndarray, hashed: np.ndarray) -> np.ndarray:
     """Probability of every option of each choice."""
-    scores = start
-    for row in hashed:
-        scores = scores + weights[row]
+    scores = start + weights[hashed[0]]
+    for row in hashed[1:]:
+        scores += weights[row]
     scores -= scores.max(axis=1, keepdims=True)
     np.exp(scores, out=scores)
     scores /= (scores @ np.ones(CLASSES, np.float32))[:, None]
@@ -222,7 +225,7 @@ def _first_weights(choices: Choices, followed: np.ndarray) -> np.ndarray:
 
 def _improve(weights: np.ndarray, seen: np.ndarray, choices: Choices, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """Changes of the weights by gradient steps over a task's texts, times the task's share of the times each feature was ``seen``."""
-    better, own = weights.copy(), np.zeros(len(weights), np.float32)
+    better, own, count = weights.copy(), np.zeros(len(weights), np.float32), np.zeros(len(weights), np.float32)
     cells, chance = better.reshape(-1), np.random.default_rng(0)
     for hashed, node, taken in _steps(batches, choices):
         miss = -_chances(better, choices.start[node], hashed)
@@ -232,9 +235,11 @@ def _improve(weights: np.ndarray, seen: np.ndarray, choices: Choices, batches: I
         step = miss.ravel()[felt]
         step = np.copysign(np.maximum(np.abs(step), np.float32(LEAST_MISS)), step)
         for features in hashed:
-            count = np.bincount(features, minlength=len(own)).astype(np.float32)
-            own += count
-            np.add.at(cells, features[row] * CLASSES + option, step * (RATE / (count[features] + CAUTION))[row])
+            np.add.at(own, features, np.float32(1))
+            np.add.at(count, features, np.float32(1))
+            rate = np.float32(RATE) / (count[features] + np.float32(CAUTION))
+            count[features] = 0
+            np.add.at(cells, features[row] * CLASSES + option, step * rate[row])
     return ((better - weights) * (own / np.maximum(seen, 1))[:, None]).ravel()
 
 
@@ -340,9 +345,9 @@ class LanguageModel:
                     rare, first = ids == RARE, np.r_[0, ends[:-1]]
                     p -= np.where(rare, rare_share, 0.0)  # a rare word's own share is added below, as part of its base score
                     known = ~rare & ((ids != END) | bool(known_end))
-                    sums = [np.diff(np.r_[0, ends]), *(np.add.reduceat(x, first) for x in (known.astype(np.int64), np.where(rare, 0.0, base[ids]), p))]
+                    sums.append([np.diff(np.r_[0, ends]), *(np.add.reduceat(x, first) for x in (known.astype(np.int64), np.where(rare, 0.0, base[ids]), p))])
                 kept = batch.drop_columns(["ids"])
-                for name, values in zip(("n_tokens", "frequent", "base", "model"), sums or [[]] * 4):
+                for name, values in zip(("n_tokens", "frequent", "base", "model"), map(np.concatenate, zip(*sums)) if sums else [[]] * 4):
                     kept = kept.append_column(name, pa.array(values, pa.int64() if name in ("n_tokens", "frequent") else pa.float64()))
                 yield kept
 
