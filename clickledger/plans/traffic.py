@@ -80,21 +80,28 @@ def landing_pages(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
         "website_session_id", "website_pageview_id",
         F.col("created_at").alias("_session_start"), "pageview_url",
     )
+    return distinct_landers(views.join(starts, ["website_session_id", "_session_start"]))
+
+
+def distinct_landers(views: DataFrame) -> DataFrame:
+    """Session and URL of each of these landing views; copies count once."""
     return (
-        views.join(starts, ["website_session_id", "_session_start"])
-        .select("website_session_id", "website_pageview_id", "pageview_url")
+        views.select("website_session_id", "website_pageview_id", "pageview_url")
         .distinct()
         .select("website_session_id", F.col("pageview_url").alias("lander_page_url"))
     )
 
 
 def build_website_activity(
-    sessions: DataFrame, pageviews: DataFrame, orders: DataFrame
+    sessions: DataFrame, pageviews: DataFrame, orders: DataFrame, landers: DataFrame | None = None
 ) -> DataFrame:
-    """Build the session-level traffic fact from sessions, pageviews and orders."""
+    """Build the session-level traffic fact from sessions, pageviews and orders.
+
+    ``landers`` are the sessions' :func:`landing_pages`, if they are known already.
+    """
     s = clean_sessions(sessions)
     rollup = session_rollup(pageviews).drop("first_view_at")
-    landers = landing_pages(s, pageviews)
+    landers = landing_pages(s, pageviews) if landers is None else landers
     session_orders = orders.select("website_session_id", "order_id")
 
     rows = (

@@ -36,13 +36,14 @@ from pyspark.sql import types as T
 
 from clickledger.functions import calendar as cal
 from clickledger.plans.sales import SALES_COLUMNS, apply_refunds, build_sales_performance
-from clickledger.plans.traffic import ACTIVITY_COLUMNS, build_website_activity
+from clickledger.plans.traffic import ACTIVITY_COLUMNS, build_website_activity, distinct_landers
 from clickledger.sources.store import LOG_SCHEMA, now_wallclock
 from clickledger.sources.tables import SCHEMAS
 from clickledger.streaming.buckets import BUCKET, MONTH, SLOTS, BucketStore, bucket_of
 
 BATCH = "batch_id"
 ORDER_TS, ORDER_SESSION = "_order_ts", "_order_session"
+IS_LANDING = "_is_landing"
 DEFAULT_BUCKETS = SLOTS
 
 SALES_MESSAGE = "Trigger was executed. New order id was inserted into the sales_performance table: "
@@ -457,7 +458,13 @@ class SalesFromRefunds:
 
 
 class ActivityFromPageviews:
-    """Rebuilds touched sessions of the session fact from landed pageviews."""
+    """Rebuilds touched sessions of the session fact from landed pageviews.
+
+    A landed view carries whether it is stamped exactly at its session's start, so
+    a rebuild need not look for landing views among all views again.
+    """
+
+    landed_schema = T.StructType([*SCHEMAS["website_pageviews"].fields, T.StructField(IS_LANDING, T.BooleanType())])
 
     def __init__(self, spark: SparkSession, sessions: DataFrame, orders: DataFrame,
                  layout: Layout, target: str, buckets: int):
@@ -468,31 +475,31 @@ class ActivityFromPageviews:
         self.target = BucketStore(spark, target, buckets)
         self.buckets = buckets
 
+    def _place(self, sessions: DataFrame) -> DataFrame:
+        return sessions.withColumn(MONTH, cal.month_end(F.col("created_at"))).withColumn(
+            BUCKET, bucket_of(F.col("website_session_id"), self.buckets)
+        )
+
     def land(self, views: DataFrame, batch_id: int) -> Parts:
-        cols = SCHEMAS["website_pageviews"].fieldNames()
-        place = self.sessions.select(
-            "website_session_id",
-            cal.month_end(F.col("created_at")).alias(MONTH),
-            bucket_of(F.col("website_session_id"), self.buckets).alias(BUCKET),
+        place = self._place(self.sessions).select(
+            "website_session_id", F.col("created_at").alias("_session_start"), MONTH, BUCKET
         )
-        placed = stage(
-            views.select(*cols).join(place, "website_session_id").select(*cols, MONTH, BUCKET),
-            f"{self.layout.staging}/views/{BATCH}={batch_id}",
+        placed = views.join(place, "website_session_id").withColumn(
+            IS_LANDING, F.col("created_at") == F.col("_session_start")
         )
-        land_rows(placed, self.layout.landed, batch_id)
-        return touched_partitions(placed)
+        land_rows(placed.select(*self.landed_schema.names, MONTH, BUCKET), self.layout.landed, batch_id)
+        landed = self.spark.read.schema(with_place(self.landed_schema, batch=True)).parquet(self.layout.landed)
+        return touched_partitions(landed.where(F.col(BATCH) == batch_id))
 
     def rebuild(self, parts: Parts) -> None:
+        """Build the buckets of ``parts`` from all their views; copies of a view change nothing in the fact."""
         if parts.isEmpty():
             return
         parts = self.target.cover(parts)
-        views = read_parts(
-            self.spark, self.layout.landed, SCHEMAS["website_pageviews"], parts, batch=True
-        ).drop(MONTH, BUCKET).dropDuplicates()
-        ids = views.select("website_session_id").distinct()
-        sessions = self.sessions.join(ids, "website_session_id", "left_semi")
-        orders = self.orders.join(ids, "website_session_id", "left_semi")
-        fact = build_website_activity(sessions, views, orders)
+        views = read_parts(self.spark, self.layout.landed, self.landed_schema, parts, batch=True)
+        sessions = in_partitions(self._place(self.sessions), parts).select(*self.sessions.columns)
+        landers = distinct_landers(views.where(IS_LANDING))
+        fact = build_website_activity(sessions, views, self.orders, landers)
         fact = fact.withColumn(MONTH, F.col("session_created_at_mth_end")).withColumn(
             BUCKET, bucket_of(F.col("website_session_id"), self.buckets)
         )
@@ -501,19 +508,30 @@ class ActivityFromPageviews:
 
 # -- running a feed ---------------------------------------------------------------
 
+def read_feed(spark: SparkSession, feed_dir: str, schema: T.StructType,
+              max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files of a feed folder as a stream.
+
+    A batch takes all files that have arrived.  Each batch builds again what it
+    touches, so its cost depends little on how many files it takes, and many
+    small batches would do the same work many times.  ``max_files_per_trigger``
+    bounds a batch where that is wanted.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(feed_dir)
+
+
 def run_feed(spark: SparkSession, feed_dir: str, schema: T.StructType, checkpoint: str,
-             handle_batch, max_files_per_trigger: int = 1) -> None:
-    """Consume every file now in ``feed_dir``, batch by batch, then stop.
+             handle_batch, max_files_per_trigger: int | None = None) -> None:
+    """Consume every file now in ``feed_dir``, then stop.
 
-    ``availableNow`` processes what is there in as many micro-batches as
-    ``max_files_per_trigger`` implies and ends; the checkpoint makes a later
-    call pick up only files it has not seen.
+    The checkpoint makes a later call pick up only files it has not seen.  See
+    :func:`read_feed` for the batches.
     """
     query = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(feed_dir)
+        read_feed(spark, feed_dir, schema, max_files_per_trigger)
         .writeStream.foreachBatch(handle_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -522,10 +540,11 @@ def run_feed(spark: SparkSession, feed_dir: str, schema: T.StructType, checkpoin
     query.awaitTermination()
 
 
-def maintain_sales(spark, feed_dir, orders, products, refunds, root, buckets=DEFAULT_BUCKETS):
+def maintain_sales(spark, feed_dir, orders, products, refunds, root, buckets=DEFAULT_BUCKETS,
+                   max_files_per_trigger=None):
     """Keep ``<root>/fact`` equal to the sales fact over all items fed so far."""
     handle = _sales_batches(spark, orders, products, refunds, root, buckets)
-    run_feed(spark, feed_dir, SCHEMAS["order_items"], f"{root}/checkpoint", handle)
+    run_feed(spark, feed_dir, SCHEMAS["order_items"], f"{root}/checkpoint", handle, max_files_per_trigger)
     return read_sales_fact(spark, f"{root}/fact")
 
 
@@ -555,7 +574,8 @@ def _sales_batches(spark, orders, products, refunds, root, buckets):
     return handle
 
 
-def maintain_activity(spark, feed_dir, orders, sessions, pageviews, root, buckets=DEFAULT_BUCKETS):
+def maintain_activity(spark, feed_dir, orders, sessions, pageviews, root, buckets=DEFAULT_BUCKETS,
+                      max_files_per_trigger=None):
     """Keep ``<root>/fact`` equal to the session fact over orders that have items."""
     keep_buckets(spark, root, buckets)
     layout = Layout(root)
@@ -567,7 +587,7 @@ def maintain_activity(spark, feed_dir, orders, sessions, pageviews, root, bucket
         landed = landing.land(batch, batch_id)
         activity.rebuild_for_items(landed)
 
-    run_feed(spark, feed_dir, SCHEMAS["order_items"], f"{root}/checkpoint", handle)
+    run_feed(spark, feed_dir, SCHEMAS["order_items"], f"{root}/checkpoint", handle, max_files_per_trigger)
     return read_activity_fact(spark, f"{root}/fact")
 
 
@@ -612,10 +632,10 @@ class WarehouseUpkeep:
 
 
 def maintain_warehouse(spark, feed_dir, orders, products, refunds, sessions, pageviews, root,
-                       buckets=DEFAULT_BUCKETS) -> WarehouseUpkeep:
+                       buckets=DEFAULT_BUCKETS, max_files_per_trigger=None) -> WarehouseUpkeep:
     """Run :class:`WarehouseUpkeep` over every file now in ``feed_dir``."""
     job = WarehouseUpkeep(spark, orders, products, refunds, sessions, pageviews, root, buckets)
-    run_feed(spark, feed_dir, SCHEMAS["order_items"], f"{root}/checkpoint", job.handle)
+    run_feed(spark, feed_dir, SCHEMAS["order_items"], f"{root}/checkpoint", job.handle, max_files_per_trigger)
     return job
 
 
@@ -629,7 +649,8 @@ def read_upkeep_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(*attempts)
 
 
-def maintain_refunds(spark, feed_dir, items, orders, products, root, buckets=DEFAULT_BUCKETS):
+def maintain_refunds(spark, feed_dir, items, orders, products, root, buckets=DEFAULT_BUCKETS,
+                     max_files_per_trigger=None):
     """Keep the sales fact's refund columns current from a refund feed."""
     keep_buckets(spark, root, buckets)
     layout = Layout(root)
@@ -639,11 +660,12 @@ def maintain_refunds(spark, feed_dir, items, orders, products, root, buckets=DEF
     def handle(batch: DataFrame, batch_id: int) -> None:
         job.rebuild(job.land(batch, batch_id))
 
-    run_feed(spark, feed_dir, SCHEMAS["order_item_refunds"], f"{root}/checkpoint", handle)
+    run_feed(spark, feed_dir, SCHEMAS["order_item_refunds"], f"{root}/checkpoint", handle, max_files_per_trigger)
     return read_sales_fact(spark, f"{root}/fact")
 
 
-def maintain_activity_from_pageviews(spark, feed_dir, sessions, orders, root, buckets=DEFAULT_BUCKETS):
+def maintain_activity_from_pageviews(spark, feed_dir, sessions, orders, root, buckets=DEFAULT_BUCKETS,
+                                     max_files_per_trigger=None):
     """Keep the session fact current from the raw pageview feed."""
     keep_buckets(spark, root, buckets)
     layout = Layout(root)
@@ -652,5 +674,5 @@ def maintain_activity_from_pageviews(spark, feed_dir, sessions, orders, root, bu
     def handle(batch: DataFrame, batch_id: int) -> None:
         job.rebuild(job.land(batch, batch_id))
 
-    run_feed(spark, feed_dir, SCHEMAS["website_pageviews"], f"{root}/checkpoint", handle)
+    run_feed(spark, feed_dir, SCHEMAS["website_pageviews"], f"{root}/checkpoint", handle, max_files_per_trigger)
     return read_activity_fact(spark, f"{root}/fact")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ from tests.builders import basket_case, session_case
 from tests.compare import rows_of_spark
 
 
+def list_markers(fact):
+    """One marker for each time that buckets of the fact were replaced."""
+    return [n for n in os.listdir(f"{fact}/_commits") if not n.startswith(".")]
+
+
 def _same(a, b):
     assert rows_of_spark(a) == rows_of_spark(b)
 
@@ -24,7 +30,8 @@ def test_items_fed_one_at_a_time_in_reverse(spark):
     ids = sorted(r.order_item_id for r in items.select("order_item_id").collect())
     for i in reversed(ids):
         items.where(F.col("order_item_id") == i).write.parquet(f"{root}/feed/item-{i:03d}")
-    fact = upkeep.maintain_sales(spark, f"{root}/feed", orders, products, refunds, f"{root}/job")
+    fact = upkeep.maintain_sales(
+        spark, f"{root}/feed", orders, products, refunds, f"{root}/job", max_files_per_trigger=1)
     assert fact.count() == 12
     _same(fact, build_sales_performance(items, orders, products, refunds))
 
@@ -63,9 +70,10 @@ def test_restart_resumes_from_checkpoint(spark):
     items, orders, products, refunds = basket_case(spark)
     root = tempfile.mkdtemp(prefix="restart-")
     items.where("order_id % 2 = 0").write.parquet(f"{root}/feed/a")
-    upkeep.maintain_sales(spark, f"{root}/feed", orders, products, refunds, f"{root}/job")
+    others = (orders, products, refunds, f"{root}/job")
+    upkeep.maintain_sales(spark, f"{root}/feed", *others, max_files_per_trigger=1)
     items.where("order_id % 2 = 1").write.parquet(f"{root}/feed/b")
-    fact = upkeep.maintain_sales(spark, f"{root}/feed", orders, products, refunds, f"{root}/job")
+    fact = upkeep.maintain_sales(spark, f"{root}/feed", *others, max_files_per_trigger=1)
     _same(fact, build_sales_performance(items, orders, products, refunds))
 
 
@@ -73,7 +81,8 @@ def test_refund_feed_updates_refund_columns(spark):
     items, orders, products, refunds = basket_case(spark)
     root = tempfile.mkdtemp(prefix="refunds-")
     refunds.write.parquet(f"{root}/feed/r")
-    fact = upkeep.maintain_refunds(spark, f"{root}/feed", items, orders, products, f"{root}/job")
+    fact = upkeep.maintain_refunds(
+        spark, f"{root}/feed", items, orders, products, f"{root}/job", max_files_per_trigger=1)
     _same(fact, build_sales_performance(items, orders, products, refunds))
 
 
@@ -82,8 +91,19 @@ def test_pageview_feed_with_late_and_copied_views(spark):
     root = tempfile.mkdtemp(prefix="views-")
     views.where("website_pageview_id >= 4").write.parquet(f"{root}/feed/1")
     views.write.parquet(f"{root}/feed/2")  # every view again, as re-delivered copies
+    fact = upkeep.maintain_activity_from_pageviews(
+        spark, f"{root}/feed", sessions, orders, f"{root}/job", max_files_per_trigger=1)
+    _same(fact, build_website_activity(sessions, views, orders))
+
+
+def test_all_files_that_have_arrived_are_one_batch(spark):
+    sessions, views, orders = session_case(spark)
+    root = tempfile.mkdtemp(prefix="files-")
+    for i in range(3):
+        views.where(F.col("website_pageview_id") % 3 == i).write.parquet(f"{root}/feed/{i}")
     fact = upkeep.maintain_activity_from_pageviews(spark, f"{root}/feed", sessions, orders, f"{root}/job")
     _same(fact, build_website_activity(sessions, views, orders))
+    assert len(list_markers(f"{root}/job/fact")) == 1
 
 
 def test_activity_gains_orders_as_items_arrive(spark):
