@@ -87,7 +87,10 @@ def campaign_profitability(activity: DataFrame, sales: DataFrame) -> DataFrame:
     placed = activity.where(F.col("utm_source").isNotNull()).select(*campaign, "website_session_id", "order_id").distinct()
     keys = ["month_end", "utm_source", "utm_campaign"]
     sums = [F.sum(c).alias(c) for c in ("price", "margin", "refund")]
-    per_session = placed.join(earned, "order_id", "left").groupBy(*keys, "website_session_id").agg(F.count("order_id").alias("orders"), *sums)
+    # Most sessions have no order; with NULL as their key they would all meet in one task of the join.
+    spread = F.coalesce("order_id", "website_session_id") == F.col("_order")
+    with_sales = placed.join(earned.withColumnRenamed("order_id", "_order"), spread & F.col("order_id").isNotNull(), "left")
+    per_session = with_sales.groupBy(*keys, "website_session_id").agg(F.count("order_id").alias("orders"), *sums)
     total = per_session.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_sessions"), F.sum("orders").alias("n_orders"), *sums)
 
     def money(name: str, digits: int):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from clickledger.operators.quality import check_foreign_key
 from clickledger.plans import marts
+from clickledger.plans.journeys import campaign_profitability
 from clickledger.plans.sales import build_sales_performance
 from clickledger.plans.traffic import build_website_activity, session_page_summary
 from tests.builders import D, frame, ts
@@ -34,6 +37,26 @@ def test_a_huge_order(spark):
     assert kpi == {"P1": 1, "P2": 1, "P3": 2, "P4": 1}
 
 
+def test_sessions_without_an_order_are_spread(spark):
+    activity = spark.range(N).select(
+        F.lit(dt.date(2014, 1, 31)).alias("session_created_at_mth_end"), F.lit("ads").alias("utm_source"),
+        F.lit("brand").alias("utm_campaign"), F.col("id").alias("website_session_id"),
+        F.when(F.col("id") == 7, F.lit(3).cast("long")).alias("order_id"))
+    sales = spark.createDataFrame(
+        [(3, 1, D("10.00"), D("6.00"), D("0.00"))],
+        "order_id long, order_item_id long, price_usd decimal(6,2), margin_usd decimal(7,2), refund_amount_usd decimal(6,2)")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = campaign_profitability(activity, sales)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        row = result.first()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert (row.n_sessions, row.n_orders, row.revenue_usd, row.margin_usd) == (N, 1, D("10.00"), D("6.00"))
+    assert "hashpartitioning(coalesce(order_id" in plan
+
+
 def test_a_crawler_session(spark):
     sessions = frame(spark, "website_sessions", [
         (1, ts("2014-01-01 00:00:00"), 1, 0, None, None, None, "desktop", None),
