@@ -18,6 +18,7 @@ from clickledger.functions.numeric import blank_to_null
 from clickledger.runtime import maybe_broadcast
 from clickledger.sources.store import Warehouse
 from clickledger.sources.tables import SCHEMAS
+from clickledger.streaming.upkeep import read_feed
 
 TRAFFIC_TABLE = "daily_traffic"
 SALES_TABLE = "daily_sales"
@@ -68,23 +69,16 @@ def _run_complete(spark: SparkSession, result: DataFrame, root: str, table: str)
     query.awaitTermination()
 
 
-def _feed(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", 1)
-        .option("recursiveFileLookup", "true")
-        .parquet(feed_dir)
-    )
-
-
-def daily_traffic(spark: SparkSession, feed_dir: str, root: str) -> DataFrame:
+def daily_traffic(spark: SparkSession, feed_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume the session feed; return the current daily traffic counts."""
-    _run_complete(spark, daily_traffic_counts(_feed(spark, feed_dir, "website_sessions")), root, TRAFFIC_TABLE)
+    sessions = read_feed(spark, feed_dir, SCHEMAS["website_sessions"], max_files_per_trigger)
+    _run_complete(spark, daily_traffic_counts(sessions), root, TRAFFIC_TABLE)
     return Warehouse(spark, f"{root}/tables").read(TRAFFIC_TABLE)
 
 
-def daily_sales(spark: SparkSession, feed_dir: str, products: DataFrame, root: str) -> DataFrame:
+def daily_sales(spark: SparkSession, feed_dir: str, products: DataFrame, root: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume the item feed; return the current daily sales totals."""
-    items = _feed(spark, feed_dir, "order_items")
+    items = read_feed(spark, feed_dir, SCHEMAS["order_items"], max_files_per_trigger)
     _run_complete(spark, daily_sales_totals(items, products), root, SALES_TABLE)
     return Warehouse(spark, f"{root}/tables").read(SALES_TABLE)

@@ -121,12 +121,21 @@ def test_daily_counts_survive_a_restart(spark):
     sessions, _, _ = session_case(spark)
     root = tempfile.mkdtemp(prefix="daily-")
     sessions.where("website_session_id <= 2").write.parquet(f"{root}/feed/1")
-    daily.daily_traffic(spark, f"{root}/feed", f"{root}/job")
+    daily.daily_traffic(spark, f"{root}/feed", f"{root}/job", max_files_per_trigger=1)
     sessions.where("website_session_id > 2").write.parquet(f"{root}/feed/2")
-    got = daily.daily_traffic(spark, f"{root}/feed", f"{root}/job")
+    got = daily.daily_traffic(spark, f"{root}/feed", f"{root}/job", max_files_per_trigger=1)
     _same(got, daily.daily_traffic_counts(sessions))
 
 
+def test_daily_counts_take_all_files_in_one_batch(spark):
+    sessions, _, _ = session_case(spark)
+    root = tempfile.mkdtemp(prefix="daily-files-")
+    for i in range(3):
+        sessions.where(F.col("website_session_id") % 3 == i).write.parquet(f"{root}/feed/{i}")
+    _same(daily.daily_traffic(spark, f"{root}/feed", f"{root}/job"), daily.daily_traffic_counts(sessions))
+    assert len(list_markers(f"{root}/job/tables")) == 1
+
+
 def test_warehouse_log_is_exactly_once_under_replay(spark):
     items, orders, products, refunds = basket_case(spark)
     sessions, views, _ = session_case(spark)
