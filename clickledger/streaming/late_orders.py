@@ -23,8 +23,8 @@ from clickledger.plans.sales import build_sales_performance
 from clickledger.sources.tables import SCHEMAS
 from clickledger.streaming.buckets import BUCKET, MONTH, MOST_ROWS, SLOTS, BucketStore, bucket_of
 from clickledger.streaming.upkeep import (
-    BATCH, ORDER_TS, keep_buckets, land_rows, make_dir, path_exists, read_parts, read_sales_fact, touched_partitions,
-    with_place,
+    BATCH, ORDER_TS, keep_buckets, land_rows, make_dir, path_exists, read_feed, read_parts, read_sales_fact,
+    touched_partitions, with_place,
 )
 
 FEEDS = {"orders": "shop_orders", "items": "order_items", "refunds": "order_item_refunds"}
@@ -116,7 +116,7 @@ def one_feed(rows: DataFrame, feed: str) -> DataFrame:
 
 def maintain_sales_from_feeds(
     spark: SparkSession, feed_dirs: dict[str, str], products: DataFrame, root: str, buckets: int = SLOTS,
-    most_rows: int = MOST_ROWS, max_files_per_trigger: int = 1,
+    most_rows: int = MOST_ROWS, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Consume every file now in the folders of ``orders``, ``items`` and ``refunds``, then return the fact.
 
@@ -127,9 +127,7 @@ def maintain_sales_from_feeds(
     job, feeds = SalesFromFeeds(spark, products, root, buckets, most_rows), None
     for feed, table in FEEDS.items():
         make_dir(spark, feed_dirs[feed])
-        rows = one_feed(
-            spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("recursiveFileLookup", "true").parquet(feed_dirs[feed]), feed)
+        rows = one_feed(read_feed(spark, feed_dirs[feed], SCHEMAS[table], max_files_per_trigger), feed)
         feeds = rows if feeds is None else feeds.unionByName(rows)
     feeds.writeStream.foreachBatch(job.handle).option("checkpointLocation", f"{root}/checkpoint").trigger(
         availableNow=True).start().awaitTermination()

@@ -37,12 +37,26 @@ def test_items_and_refunds_wait_over_a_restart(spark):
     feeds = {name: f"{root}/{name}" for name in late_orders.FEEDS}
     refunds.write.parquet(f"{feeds['refunds']}/1")
     items.write.parquet(f"{feeds['items']}/1")
-    assert late_orders.maintain_sales_from_feeds(spark, feeds, products, f"{root}/job").count() == 0
+    job = {"root": f"{root}/job", "max_files_per_trigger": 1}
+    assert late_orders.maintain_sales_from_feeds(spark, feeds, products, **job).count() == 0
     orders.where("order_id != 4").write.parquet(f"{feeds['orders']}/1")
-    got = late_orders.maintain_sales_from_feeds(spark, feeds, products, f"{root}/job")
+    got = late_orders.maintain_sales_from_feeds(spark, feeds, products, **job)
     assert rows_of_spark(got) == rows_of_spark(build_sales_performance(items, orders.where("order_id != 4"), products, refunds))
 
 
+def test_all_files_of_the_three_feeds_are_one_batch(spark):
+    items, orders, products, refunds = basket_case(spark)
+    root = tempfile.mkdtemp(prefix="one-batch-")
+    feeds = {name: f"{root}/{name}" for name in late_orders.FEEDS}
+    for i in range(2):
+        items.where(F.col("order_item_id") % 2 == i).write.parquet(f"{feeds['items']}/{i}")
+        orders.where(F.col("order_id") % 2 == i).write.parquet(f"{feeds['orders']}/{i}")
+    refunds.write.parquet(f"{feeds['refunds']}/1")
+    got = late_orders.maintain_sales_from_feeds(spark, feeds, products, f"{root}/job")
+    assert rows_of_spark(got) == rows_of_spark(build_sales_performance(items, orders, products, refunds))
+    assert upkeep.list_batches(spark, f"{root}/job/arrived/items") == [0]
+
+
 def test_a_finished_batch_runs_again_under_its_number(spark):
     items, orders, products, refunds = basket_case(spark)
     root = tempfile.mkdtemp(prefix="again-")
