@@ -26,6 +26,7 @@ from clickledger.sources.store import Commits
 MONTH, BUCKET, START = "_month", "_bucket", "_start"
 SLOTS = 1 << 12
 MOST_ROWS = 2_000_000  # rows that a bucket may hold before it is split
+BROADCAST_SLOTS = 1_000_000  # 20 years of months with all their slots; a slot takes few bytes
 
 RANGES = "_month date, _start int, _end int"
 
@@ -66,7 +67,7 @@ class BucketStore:
             ranges += [(month, a, b) for a, b in zip(bounds, bounds[1:])]
         rows = self.spark.createDataFrame(ranges, RANGES)
         slots = rows.select(MONTH, START, "_end", F.explode(F.sequence(START, F.col("_end") - 1)).alias(BUCKET))
-        return F.broadcast(slots) if sum(b - a for _, a, b in ranges) <= BROADCAST_ROW_LIMIT else slots
+        return F.broadcast(slots) if sum(b - a for _, a, b in ranges) <= BROADCAST_SLOTS else slots
 
     def replace(self, rows: DataFrame, cover: DataFrame) -> None:
         """Put ``rows``, which carry month and slot, in place of all that the buckets in ``cover`` held."""
@@ -91,11 +92,23 @@ class BucketStore:
 
         self.commits.publish(change)
 
-    def read(self, schema: T.StructType) -> DataFrame:
-        """All rows, with the columns of ``schema``."""
-        folders: dict[str, list[str]] = {}
-        for (month, start), (_, _, folder) in self.directory().items():
-            if folder:
-                folders.setdefault(folder, []).append(f"{MONTH}={month.isoformat()}/{START}={start}")
-        paths = [f"{self.path}/{folder}/{place}" for folder, places in folders.items() for place in places]
+    def is_empty(self) -> bool:
+        """Whether nothing has been put here yet."""
+        return self.commits.latest()[0] == 0
+
+    def start_from(self, other: BucketStore) -> None:
+        """Hold what ``other`` holds now.  Its files are not copied, so they have to stay."""
+        state = {month: [[s, e, n, folder and other._folder(folder)] for s, e, n, folder in buckets]
+                 for month, buckets in other.commits.latest()[1].items()}
+        self.commits.publish(lambda _: state)
+
+    def _folder(self, name: str) -> str:
+        return name if "/" in name else f"{self.path}/{name}"
+
+    def read(self, schema: T.StructType, cover: DataFrame | None = None) -> DataFrame:
+        """All rows, with the columns of ``schema``; with ``cover``, only the buckets that share slots with it."""
+        ranges = None if cover is None else cover.select(MONTH, START, "_end").distinct().collect()
+        paths = [f"{self._folder(folder)}/{MONTH}={month.isoformat()}/{START}={start}"
+                 for (month, start), (end, _, folder) in self.directory().items()
+                 if folder and (ranges is None or any(m == month and s < end and start < e for m, s, e in ranges))]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)

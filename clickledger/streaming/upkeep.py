@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 from clickledger.functions import calendar as cal
 from clickledger.plans.sales import SALES_COLUMNS, apply_refunds, build_sales_performance
 from clickledger.plans.traffic import ACTIVITY_COLUMNS, build_website_activity, distinct_landers
+from clickledger.runtime import maybe_broadcast
 from clickledger.sources.store import LOG_SCHEMA, now_wallclock
 from clickledger.sources.tables import SCHEMAS
 from clickledger.streaming.buckets import BUCKET, MONTH, SLOTS, BucketStore, bucket_of
@@ -204,31 +205,24 @@ class Layout:
 
     @property
     def base(self) -> str:
-        return f"{self.root}/seed"
-
-    @property
-    def seeded(self) -> str:
-        """Exists once both the seed and the fact made from it are in place."""
-        return f"{self.root}/seeded"
+        """The seed, in buckets as the fact."""
+        return f"{self.root}/base"
 
     @property
     def log(self) -> str:
         return f"{self.root}/log"
 
 
-def write_seed(df: DataFrame, path: str) -> str:
-    """Write a seed by month into a fresh attempt folder."""
-    target = f"{path}/{new_attempt()}"
-    df.hint("rebalance", MONTH).sortWithinPartitions(BUCKET).write.mode("errorifexists").partitionBy(MONTH).parquet(target)
-    return target
-
+def seed_fact(seed: DataFrame, times: DataFrame, base: BucketStore, target: BucketStore) -> None:
+    """Write the seed unless an earlier start did, and let the fact begin with the seed's own files.
 
-def finish_seed(spark: SparkSession, layout: Layout, base: DataFrame, schema: T.StructType, target: BucketStore) -> None:
-    """Write the seed unless an interrupted start already did, then the fact, then the marker for both."""
-    path = latest_attempt(spark, layout.base) or write_seed(base, layout.base)
-    seed = spark.read.schema(schema).parquet(path)
-    overwrite_partitions(seed, target, target.cover(touched_partitions(seed)))
-    make_dir(spark, layout.seeded)
+    ``times`` has the times that place the seed's rows, so that the seed is computed only once.
+    """
+    if base.is_empty():
+        months = times.select(cal.month_end(F.col("created_at")).alias(MONTH), F.lit(0).alias(BUCKET)).distinct()
+        overwrite_partitions(seed, base, base.cover(months))
+    if target.is_empty():
+        target.start_from(base)
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
@@ -314,6 +308,12 @@ class ItemLanding:
             self.spark, self.layout.landed, self.landed_schema, parts, batch=True
         ).dropDuplicates()
 
+    def order_ids(self, parts: Parts) -> DataFrame:
+        """The orders in the given partitions that have items so far."""
+        return read_parts(
+            self.spark, self.layout.landed, self.landed_schema, parts, batch=True
+        ).select("order_id").distinct()
+
 
 class SalesFromItems:
     """Rebuilds touched partitions of the sales fact from landed items."""
@@ -325,9 +325,9 @@ class SalesFromItems:
         self.target = BucketStore(landing.spark, target, landing.buckets)
 
     def rebuild(self, parts: Parts) -> None:
+        parts = self.target.cover(parts)
         if parts.isEmpty():
             return
-        parts = self.target.cover(parts)
         items = self.landing.read(parts)
         orders = items.select("order_id", F.col(ORDER_TS).alias("created_at")).distinct()
         refunds = self.refunds.join(items.select("order_item_id"), "order_item_id", "left_semi")
@@ -355,7 +355,7 @@ class ActivityFromItems:
         self.landing = landing
         self.sessions = sessions
         self.pageviews = pageviews
-        self.layout = layout
+        self.base = BucketStore(spark, layout.base, buckets)
         self.target = BucketStore(spark, target, buckets)
         self.buckets = buckets
 
@@ -366,11 +366,9 @@ class ActivityFromItems:
 
     def seed(self) -> None:
         """Write the order-free fact as base and as the starting target (once)."""
-        if path_exists(self.spark, self.layout.seeded):
-            return
         no_orders = self.spark.createDataFrame([], SCHEMAS["shop_orders"])
-        base = self._place(build_website_activity(self.sessions, self.pageviews, no_orders))
-        finish_seed(self.spark, self.layout, base, with_place(activity_schema(self.spark)), self.target)
+        seed = self._place(build_website_activity(self.sessions, self.pageviews, no_orders))
+        seed_fact(seed, self.sessions, self.base, self.target)
 
     def rebuild_for_items(self, landed: DataFrame) -> None:
         """Rebuild the sessions whose orders gained items in ``landed``."""
@@ -382,25 +380,24 @@ class ActivityFromItems:
                 cal.month_end(F.col("created_at")).alias("session_created_at_mth_end"),
             )
         )
-        parts = touched_partitions(placed)
+        parts = self.target.cover(touched_partitions(placed))
         if parts.isEmpty():
             return
-        parts = self.target.cover(parts)
-        base = read_parts(
-            self.spark, latest_attempt(self.spark, self.layout.base), activity_schema(self.spark), parts
-        )
+        # The slot of a session follows from its id, so its orders are found without reading the sessions.
+        slots = F.broadcast(parts.select(F.col(BUCKET).alias("_slot")).distinct())
         session_orders = orders.join(
-            base.select("website_session_id").distinct(), "website_session_id", "left_semi"
+            slots, bucket_of(F.col("website_session_id"), self.buckets) == F.col("_slot"), "left_semi"
         )
         order_parts = touched_partitions(self.landing.order_place(session_orders))
-        with_items = self.landing.read(order_parts).select("order_id").distinct()
-        live = session_orders.join(with_items, "order_id", "left_semi").select(
+        with_items = self.landing.order_ids(order_parts)
+        live = maybe_broadcast(session_orders.join(with_items, "order_id", "left_semi").select(
             "website_session_id", F.col("order_id").alias("_order_id")
-        )
+        ))
+        base = self.base.read(activity_schema(self.spark), parts)
         rows = base.join(live, "website_session_id", "left").withColumn(
             "order_id", F.col("_order_id")
         ).withColumn("is_order_created", F.col("order_id").isNotNull().cast("int"))
-        overwrite_partitions(rows.select(*ACTIVITY_COLUMNS, MONTH, BUCKET), self.target, parts)
+        overwrite_partitions(self._place(rows.select(*ACTIVITY_COLUMNS)), self.target, parts)
 
 
 class SalesFromRefunds:
@@ -413,19 +410,20 @@ class SalesFromRefunds:
         self.orders = orders
         self.products = products
         self.layout = layout
+        self.base = BucketStore(spark, layout.base, buckets)
         self.target = BucketStore(spark, target, buckets)
         self.buckets = buckets
 
     def seed(self) -> None:
         """Write the refund-free fact as base and as the starting target (once)."""
-        if path_exists(self.spark, self.layout.seeded):
-            return
         no_refunds = self.spark.createDataFrame([], SCHEMAS["order_item_refunds"])
-        base = build_sales_performance(self.items, self.orders, self.products, no_refunds)
-        base = base.withColumn(MONTH, F.col("order_created_at_mth_end_dt")).withColumn(
+        seed = self._place(build_sales_performance(self.items, self.orders, self.products, no_refunds))
+        seed_fact(seed, self.orders, self.base, self.target)
+
+    def _place(self, fact: DataFrame) -> DataFrame:
+        return fact.withColumn(MONTH, F.col("order_created_at_mth_end_dt")).withColumn(
             BUCKET, bucket_of(F.col("order_id"), self.buckets)
         )
-        finish_seed(self.spark, self.layout, base, with_place(sales_schema(self.spark)), self.target)
 
     def land(self, refunds: DataFrame, batch_id: int) -> Parts:
         cols = SCHEMAS["order_item_refunds"].fieldNames()
@@ -444,17 +442,14 @@ class SalesFromRefunds:
         return touched_partitions(placed)
 
     def rebuild(self, parts: Parts) -> None:
+        parts = self.target.cover(parts)
         if parts.isEmpty():
             return
-        parts = self.target.cover(parts)
         schema = SCHEMAS["order_item_refunds"]
         refunds = read_parts(self.spark, self.layout.landed, schema, parts, batch=True)
         refunds = refunds.drop(MONTH, BUCKET).dropDuplicates()
-        base = read_parts(
-            self.spark, latest_attempt(self.spark, self.layout.base), sales_schema(self.spark), parts
-        )
-        fact = apply_refunds(base, refunds)
-        overwrite_partitions(fact, self.target, parts)
+        base = in_partitions(self._place(self.base.read(sales_schema(self.spark), parts)), parts)
+        overwrite_partitions(apply_refunds(base, refunds), self.target, parts)
 
 
 class ActivityFromPageviews:
@@ -493,9 +488,9 @@ class ActivityFromPageviews:
 
     def rebuild(self, parts: Parts) -> None:
         """Build the buckets of ``parts`` from all their views; copies of a view change nothing in the fact."""
+        parts = self.target.cover(parts)
         if parts.isEmpty():
             return
-        parts = self.target.cover(parts)
         views = read_parts(self.spark, self.layout.landed, self.landed_schema, parts, batch=True)
         sessions = in_partitions(self._place(self.sessions), parts).select(*self.sessions.columns)
         landers = distinct_landers(views.where(IS_LANDING))

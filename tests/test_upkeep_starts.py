@@ -1,6 +1,7 @@
 """Upkeep jobs that start again after an interruption or with other settings."""
 
 import datetime as dt
+import glob
 import tempfile
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from clickledger.plans.traffic import build_website_activity
 from clickledger.sources.store import Warehouse
 from clickledger.streaming import upkeep
+from clickledger.streaming.buckets import BucketStore
 from tests.builders import session_case
 from tests.compare import rows_of_spark
 
@@ -58,3 +60,23 @@ def test_tables_committed_together_change_together(spark, monkeypatch):
     assert [wh.read(n).count() for n in "ab"] == [2, 2]
     wh.replace(spark.range(3), "a")
     assert [wh.read(n).count() for n in "ab"] == [3, 2]
+
+
+def test_a_fact_begins_with_the_files_of_its_seed(spark):
+    sessions, views, orders = session_case(spark)
+    root = tempfile.mkdtemp(prefix="seed-files-")
+    layout = upkeep.Layout(root)
+    landing = upkeep.ItemLanding(spark, orders, layout, 2)
+    upkeep.ActivityFromItems(spark, landing, sessions, views, layout, f"{root}/fact", 2).seed()
+    want = build_website_activity(sessions, views, orders.limit(0))
+    assert rows_of_spark(upkeep.read_activity_fact(spark, f"{root}/fact")) == rows_of_spark(want)
+    assert not glob.glob(f"{root}/fact/**/*.parquet", recursive=True)
+
+
+def test_rows_of_many_months_find_their_buckets_without_a_shuffle(spark):
+    store = BucketStore(spark, tempfile.mkdtemp(prefix="months-"))
+    days = spark.range(40).select(F.last_day(F.add_months(F.lit(dt.date(2012, 1, 1)), F.col("id").cast("int"))).alias(upkeep.MONTH),
+                                  F.lit(0).alias(upkeep.BUCKET))
+    joined = upkeep.in_partitions(days, store.cover(days))
+    assert joined.count() == 40
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
