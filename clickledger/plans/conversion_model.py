@@ -4,6 +4,7 @@ Features come from the session fact: traffic source, campaign, device,
 repeat-visitor flag, landing page and distinct pages visited.  The model is
 a Spark ML logistic regression trained on a deterministic hash split of the
 sessions (so a rerun trains on the same rows) and applied to every session.
+The features are written once, as each stage of the training reads them again.
 Training and scoring are distributed Spark ML stages; nothing is collected.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.plans.traffic import build_website_activity
+from clickledger.runtime import fresh_dir
 from clickledger.sources.tables import Tables
 
 CATEGORICAL = ["utm_source", "utm_campaign", "device_type", "lander_page_url"]
@@ -62,6 +64,9 @@ def conversion_pipeline() -> Pipeline:
 
 def train_and_score(features: DataFrame):
     """Fit on the training buckets; return (scored sessions, held-out AUC)."""
+    path = fresh_dir(features.sparkSession, "conversion-features")
+    features.write.parquet(path)
+    features = features.sparkSession.read.schema(features.schema).parquet(path)
     model = conversion_pipeline().fit(features.where(~F.col("is_holdout")))
     scored = model.transform(features)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(

@@ -84,3 +84,25 @@ def test_conversion_model_beats_the_base_rate_on_held_out_sessions(mid):
     ).first()[0]
     base_loss = -(base * math.log(base) + (1 - base) * math.log(1 - base))
     assert loss < base_loss
+
+
+def test_conversion_features_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def ordered(session_id):
+        computed.add(1)
+        return float(session_id % 3 == 0)
+
+    source = F.when(F.col("id") % 2 == 0, "search").otherwise("(none)")
+    features = spark.range(200).select(
+        F.col("id").alias("website_session_id"),
+        *[source.alias(c) for c in conversion_model.CATEGORICAL],
+        (F.col("id") % 2).cast("double").alias("is_repeat_session"),
+        F.log1p((F.col("id") % 7).cast("double")).alias("log_pages"),
+        ordered("id").alias("label"),
+        (F.col("id") % 5 == 0).alias("is_holdout"),
+    )
+    scored, _ = conversion_model.train_and_score(features)
+    assert scored.where("ordered = int(website_session_id % 3 = 0)").count() == 200
+    assert computed.value == 200
