@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from clickledger.sources import documents, large_json
-from clickledger.streaming.document_files import load_document_files
+from clickledger.streaming.document_files import load_document_files, read_json_files
 from tests.compare import rows_of_spark
 
 # Made-up documents: the same book and course, in a small, a deep and a long file.
@@ -67,3 +67,12 @@ def test_new_files_are_added_once(spark):
         assert sorted(r.doc_id for r in tables.read("books").collect()) == [7, 7, 7, 9, 9, 9]
         assert [r.doc_id for r in tables.read("invalid").collect()] == [8]
         assert tables.read("entities").count() == 0
+
+
+def test_kind_and_id_are_found_in_folders_and_file_names(spark):
+    root = tempfile.mkdtemp(prefix="uploads-")
+    for name in ("doc_kind=bookstore/doc_id=7/a.json", "doc_kind=bookstore/doc_id=8.json", "doc_kind=a+b %3A/doc_id=9-0.json"):
+        Path(root, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(root, name).write_text("{}")
+    found = {(r.doc_id, r.doc_kind, r.body) for r in read_json_files(spark, root).collect()}
+    assert found == {(7, "bookstore", "{}"), (8, "bookstore", "{}"), (9, "a+b :", "{}")}
